@@ -250,3 +250,127 @@ def lineitem_supplier_consistency(spark: SparkSession, folder: str) -> DataFrame
     items = tp.load(spark, folder, "lineitem")
     suppliers = tp.load(spark, folder, "supplier")
     return metrics.daily_consistency(items, "l_shipdate", "l_suppkey", suppliers, "s_suppkey")
+
+
+# Reference SQL (DuckDB) for the reports above, over the tables registered by name.
+_V = f"WITH v AS ({tp.VALIDATED_TRIPS_SQL})"
+
+DAILY_COMPLETENESS_SQL = _V + """
+SELECT CAST(tpep_pickup_datetime AS DATE) AS date, count(*) AS total_records,
+       count(*) FILTER (WHERE PULocationID IS NOT NULL AND DOLocationID IS NOT NULL) AS complete_records,
+       round(CAST(count(*) FILTER (WHERE PULocationID IS NOT NULL AND DOLocationID IS NOT NULL) AS DOUBLE)
+             / CAST(count(*) AS DOUBLE) * 100, 2) AS completeness_pct,
+       'COMPLETENESS' AS dimension
+FROM v WHERE dq_status = 'PASS' GROUP BY 1
+"""
+
+_ACCURACY_SELECT = """
+SELECT CAST(tpep_pickup_datetime AS DATE) AS date,
+       count(*) FILTER (WHERE dq_status = 'PASS') AS accurate_records,
+       count(*) FILTER (WHERE dq_status = 'FAIL') AS inaccurate_records,
+       round(CAST(count(*) FILTER (WHERE dq_status = 'PASS') AS DOUBLE) / CAST(count(*) AS DOUBLE) * 100, 2)
+         AS accuracy_pct,
+       'ACCURACY' AS dimension
+FROM v GROUP BY 1
+"""
+
+DAILY_ACCURACY_SQL = _V + _ACCURACY_SELECT + "HAVING count(*) FILTER (WHERE dq_status = 'PASS') > 0\n"
+
+DAILY_ACCURACY_ALL_DATES_SQL = _V + _ACCURACY_SELECT
+
+DAILY_TIMELINESS_SQL = _V + """
+SELECT CAST(tpep_pickup_datetime AS DATE) AS date,
+       CAST(sum(CAST(floor(epoch(TIMESTAMPTZ '2026-06-01 00:00:00+00')) AS BIGINT)
+                - CAST(floor(epoch(tpep_pickup_datetime)) AS BIGINT)) AS DOUBLE)
+         / CAST(count(*) AS DOUBLE) / 3600.0 AS avg_delay_hours,
+       'TIMELINESS' AS dimension
+FROM v WHERE dq_status = 'PASS' GROUP BY 1
+"""
+
+DAILY_CONSISTENCY_SQL = _V + """,
+m AS (SELECT DISTINCT PULocationID AS k FROM v WHERE dq_status = 'PASS' AND PULocationID IS NOT NULL)
+SELECT CAST(tpep_pickup_datetime AS DATE) AS date, count(*) AS total_records, count(m.k) AS consistent_records,
+       round(CAST(count(m.k) AS DOUBLE) / CAST(count(*) AS DOUBLE) * 100, 2) AS consistency_pct,
+       'CONSISTENCY' AS dimension
+FROM v LEFT JOIN m ON v.PULocationID = m.k
+WHERE dq_status = 'PASS' GROUP BY 1
+"""
+
+DAILY_SCORECARD_SQL = f"""
+WITH c AS ({DAILY_COMPLETENESS_SQL}), a AS ({DAILY_ACCURACY_SQL}),
+     t AS ({DAILY_TIMELINESS_SQL}), k AS ({DAILY_CONSISTENCY_SQL})
+SELECT c.date, c.completeness_pct, a.accuracy_pct, t.avg_delay_hours, k.consistency_pct
+FROM c JOIN a USING (date) JOIN t USING (date) JOIN k USING (date)
+"""
+
+DAILY_FAILURE_REASONS_SQL = _V + """,
+r AS (SELECT CAST(tpep_pickup_datetime AS DATE) AS date, unnest(dq_failure_reasons) AS reason
+      FROM v WHERE dq_status = 'FAIL')
+SELECT date, reason, count(*) AS failed_records FROM r GROUP BY 1, 2
+"""
+
+DAILY_ZONE_REFERENCE_CONSISTENCY_SQL = _V + """,
+z AS (SELECT DISTINCT LocationID FROM taxi_zones WHERE LocationID IS NOT NULL)
+SELECT CAST(tpep_pickup_datetime AS DATE) AS date, count(*) AS total_records,
+       count(*) FILTER (WHERE PULocationID IN (SELECT LocationID FROM z)) AS pu_consistent_records,
+       count(*) FILTER (WHERE DOLocationID IN (SELECT LocationID FROM z)) AS do_consistent_records,
+       round(CAST(count(*) FILTER (WHERE PULocationID IN (SELECT LocationID FROM z)) AS DOUBLE)
+             / CAST(count(*) AS DOUBLE) * 100, 2) AS pu_consistency_pct,
+       round(CAST(count(*) FILTER (WHERE DOLocationID IN (SELECT LocationID FROM z)) AS DOUBLE)
+             / CAST(count(*) AS DOUBLE) * 100, 2) AS do_consistency_pct
+FROM v WHERE dq_status = 'PASS' GROUP BY 1
+"""
+
+DAILY_INGESTION_LAG_SQL = _V + """
+SELECT CAST(tpep_pickup_datetime AS DATE) AS date,
+       CAST(sum(CAST(floor(epoch(b.delivered_ts)) AS BIGINT)
+                - CAST(floor(epoch(tpep_pickup_datetime)) AS BIGINT)) AS DOUBLE)
+         / CAST(count(b.delivered_ts) AS DOUBLE) / 3600.0 AS avg_lag_hours,
+       'TIMELINESS' AS dimension
+FROM v LEFT JOIN load_batches b USING (batch_id)
+WHERE dq_status = 'PASS' GROUP BY 1
+"""
+
+DAILY_VENDOR_FAILURE_SQL = _V + """
+SELECT CAST(tpep_pickup_datetime AS DATE) AS date, VendorID, count(*) AS total_records,
+       count(*) FILTER (WHERE dq_status = 'FAIL') AS fail_records,
+       round(CAST(count(*) FILTER (WHERE dq_status = 'FAIL') AS DOUBLE) / CAST(count(*) AS DOUBLE) * 100, 2)
+         AS fail_pct
+FROM v WHERE tpep_pickup_datetime IS NOT NULL GROUP BY 1, 2
+"""
+
+DAILY_TOP_PICKUP_ZONES_SQL = _V + """,
+c AS (SELECT CAST(tpep_pickup_datetime AS DATE) AS date, PULocationID, count(*) AS trips
+      FROM v WHERE dq_status = 'PASS' AND PULocationID IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT date, CAST(row_number() OVER (PARTITION BY date ORDER BY trips DESC, PULocationID) AS INTEGER) AS rank,
+             PULocationID, trips FROM c)
+SELECT * FROM r WHERE rank <= 5
+"""
+
+ZONE_OUTCOME_SQL = _V + """,
+c AS (SELECT PULocationID, count(*) AS total_records,
+             count(*) FILTER (WHERE dq_status = 'PASS') AS pass_records,
+             count(*) FILTER (WHERE dq_status = 'FAIL') AS fail_records
+      FROM v GROUP BY 1)
+SELECT c.PULocationID, z.Borough, z.Zone, total_records, pass_records, fail_records,
+       round(CAST(pass_records AS DOUBLE) / CAST(total_records AS DOUBLE) * 100, 2) AS pass_pct
+FROM c LEFT JOIN taxi_zones z ON c.PULocationID = z.LocationID
+"""
+
+ORDERS_CUSTOMER_CONSISTENCY_SQL = """
+SELECT CAST(o_orderdate AS DATE) AS date, count(*) AS total_records,
+       count(*) FILTER (WHERE o_custkey IN (SELECT c_custkey FROM customer)) AS consistent_records,
+       round(CAST(count(*) FILTER (WHERE o_custkey IN (SELECT c_custkey FROM customer)) AS DOUBLE)
+             / CAST(count(*) AS DOUBLE) * 100, 2) AS consistency_pct,
+       'CONSISTENCY' AS dimension
+FROM orders WHERE o_orderdate IS NOT NULL GROUP BY 1
+"""
+
+LINEITEM_SUPPLIER_CONSISTENCY_SQL = """
+SELECT CAST(l_shipdate AS DATE) AS date, count(*) AS total_records,
+       count(*) FILTER (WHERE l_suppkey IN (SELECT s_suppkey FROM supplier)) AS consistent_records,
+       round(CAST(count(*) FILTER (WHERE l_suppkey IN (SELECT s_suppkey FROM supplier)) AS DOUBLE)
+             / CAST(count(*) AS DOUBLE) * 100, 2) AS consistency_pct,
+       'CONSISTENCY' AS dimension
+FROM lineitem WHERE l_shipdate IS NOT NULL GROUP BY 1
+"""

@@ -30,7 +30,11 @@ BATCH_ID = "batch_id"
 # Run time used when a job is not given one: 2026-06-01 00:00:00 UTC.
 DEFAULT_AS_OF = "2026-06-01T00:00:00+00:00"
 
-TRIP_RULES = trip_rules()
+
+
+def rules():
+    """The seven trip rules (built on demand: Columns need an active session)."""
+    return trip_rules()
 
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,12 +48,12 @@ def trips(spark: SparkSession, folder: str) -> DataFrame:
 
 def validated_trips(spark: SparkSession, folder: str) -> DataFrame:
     """All raw trips with ``dq_failure_reasons`` and ``dq_status``."""
-    return validate(trips(spark, folder), TRIP_RULES)
+    return validate(trips(spark, folder), rules())
 
 
 def status_trips(spark: SparkSession, folder: str) -> DataFrame:
     """All raw trips with ``dq_status`` only (no reasons array)."""
-    return with_status(trips(spark, folder), TRIP_RULES)
+    return with_status(trips(spark, folder), rules())
 
 
 def delivery_order(batches: DataFrame) -> DataFrame:
@@ -57,3 +61,29 @@ def delivery_order(batches: DataFrame) -> DataFrame:
     return batches.select(
         "*", F.struct(F.col("delivered_ts").alias("ts"), F.col(BATCH_ID).alias("id")).alias("_order")
     )
+
+
+def validated_trips_sql(source: str = "taxi_trips") -> str:
+    """DuckDB statement of the seven trip rules: every row of ``source`` with
+    its ordered reasons and its status.  Reports' reference SQL builds on it."""
+    return f"""
+SELECT *,
+  list_filter([
+    CASE WHEN tpep_pickup_datetime IS NULL THEN 'MISSING_PICKUP_TIME' END,
+    CASE WHEN tpep_dropoff_datetime IS NULL THEN 'MISSING_DROPOFF_TIME' END,
+    CASE WHEN passenger_count <= 0 THEN 'INVALID_PASSENGER_COUNT' END,
+    CASE WHEN trip_distance <= 0 THEN 'INVALID_DISTANCE' END,
+    CASE WHEN fare_amount < 0 THEN 'NEGATIVE_FARE' END,
+    CASE WHEN total_amount < 0 THEN 'NEGATIVE_TOTAL' END,
+    CASE WHEN tpep_pickup_datetime >= tpep_dropoff_datetime THEN 'PICKUP_AFTER_DROPOFF' END
+  ], lambda x: x IS NOT NULL) AS dq_failure_reasons,
+  CASE WHEN tpep_pickup_datetime IS NULL OR tpep_dropoff_datetime IS NULL
+         OR coalesce(passenger_count <= 0, false) OR coalesce(trip_distance <= 0, false)
+         OR coalesce(fare_amount < 0, false) OR coalesce(total_amount < 0, false)
+         OR coalesce(tpep_pickup_datetime >= tpep_dropoff_datetime, false)
+       THEN 'FAIL' ELSE 'PASS' END AS dq_status
+FROM {source}
+"""
+
+
+VALIDATED_TRIPS_SQL = validated_trips_sql()
