@@ -146,3 +146,64 @@ def consistency_of_counts(per_key: DataFrame, keys: DataFrame) -> DataFrame:
             F.lit(CONSISTENCY).alias("dimension"),
         )
     )
+
+
+def daily_key_profile(validated: DataFrame, time_col, key_col, required: list[str], as_of,
+                      status_col: str = STATUS_COL) -> DataFrame:
+    """Every count the four daily metrics need, per (date, key), from one scan.
+
+    Columns: date, _key, pass_n, fail_n, complete_n (PASS rows with all
+    ``required`` columns), delay_s (summed seconds from the event time to
+    ``as_of`` over PASS rows).  Rows without a date are left out.  The result
+    is small (dates times keys), so the metrics derived from it are cheap.
+    """
+    is_pass = F.col(status_col) == F.lit(PASS)
+    complete = F.lit(True)
+    for name in required:
+        complete = complete & F.col(name).isNotNull()
+    delay = epoch_seconds(instant(as_of)) - epoch_seconds(as_column(time_col))
+    return (
+        validated.where(as_column(time_col).isNotNull())
+        .groupBy(_date(time_col), as_column(key_col).alias("_key"))
+        .agg(
+            F.count_if(is_pass).alias("pass_n"),
+            F.count_if(~is_pass).alias("fail_n"),
+            F.count_if(is_pass & complete).alias("complete_n"),
+            F.sum(F.when(is_pass, delay)).alias("delay_s"),
+        )
+    )
+
+
+def _daily_totals(profile: DataFrame) -> DataFrame:
+    return (profile.groupBy(DATE)
+            .agg(F.sum("pass_n").alias("pass_n"), F.sum("fail_n").alias("fail_n"),
+                 F.sum("complete_n").alias("complete_n"), F.sum("delay_s").alias("delay_s"))
+            .where(F.col("pass_n") > 0))
+
+
+def completeness_of_profile(profile: DataFrame) -> DataFrame:
+    t = _daily_totals(profile)
+    return t.select(DATE, F.col("pass_n").cast("bigint").alias("total_records"),
+                    F.col("complete_n").cast("bigint").alias("complete_records"),
+                    pct(F.col("complete_n"), F.col("pass_n")).alias("completeness_pct"),
+                    F.lit(COMPLETENESS).alias("dimension"))
+
+
+def accuracy_of_profile(profile: DataFrame) -> DataFrame:
+    t = _daily_totals(profile)
+    return t.select(DATE, F.col("pass_n").cast("bigint").alias("accurate_records"),
+                    F.col("fail_n").cast("bigint").alias("inaccurate_records"),
+                    pct(F.col("pass_n"), F.col("pass_n") + F.col("fail_n")).alias("accuracy_pct"),
+                    F.lit(ACCURACY).alias("dimension"))
+
+
+def timeliness_of_profile(profile: DataFrame) -> DataFrame:
+    t = _daily_totals(profile)
+    return t.select(DATE, (F.col("delay_s").cast("double") / F.col("pass_n").cast("double")
+                           / F.lit(3600.0)).alias("avg_delay_hours"),
+                    F.lit(TIMELINESS).alias("dimension"))
+
+
+def consistency_of_profile(profile: DataFrame, master: DataFrame, master_key: str) -> DataFrame:
+    per_key = profile.where(F.col("pass_n") > 0).select(DATE, "_key", F.col("pass_n").alias("_n"))
+    return consistency_of_counts(per_key, master_keys(master, master_key))

@@ -15,11 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import wall_date
+from tidemark.functions.columns import pct, wall_date
 from tidemark.functions.rules import PASS, REASONS_COL, STATUS_COL
 from tidemark.operators.audit import auto_create_events
 from tidemark.operators.master import MASTER_COLUMNS, first_seen_master, new_master_rows
-from tidemark.operators.metrics import daily_accuracy
+from tidemark.operators.metrics import ACCURACY, daily_accuracy
 from tidemark.operators.validate import validate, with_status
 from tidemark.operators.versions import exact_distinct, latest_by, latest_versions
 from tidemark.plans import trips as tp
@@ -94,7 +94,7 @@ def merge_current(spark: SparkSession, trips: DataFrame, deliveries: DataFrame,
     if pending is None:
         return last
     run = last + 1
-    incoming = trips.join(pending.select(tp.BATCH_ID), tp.BATCH_ID, "left_semi")
+    incoming = trips.join(pending.select(tp.BATCH_ID), tp.BATCH_ID, "left_semi").select(*trips.columns)
     if last:
         incoming = storage.read(spark, f"{root}/current/version={last}").select(*trips.columns).unionByName(incoming)
     merged = current_trips(incoming, deliveries)
@@ -196,12 +196,13 @@ def master_incremental_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rebuild_accuracy_dates(spark: SparkSession, trips: DataFrame, deliveries: DataFrame, root: str) -> int:
-    """Append pending deliveries to a date-partitioned bronze and rewrite touched dates only.
+    """Append pending deliveries to bronze and rewrite only the accuracy dates they touch.
 
-    Bronze is partitioned by pickup date, so reading the touched dates prunes
-    every other date's files.  The accuracy table is partitioned by date and
-    rewritten with dynamic partition overwrite: dates the run does not touch
-    keep their files.
+    Each run also stores its PASS and FAIL counts per pickup date.  Accuracy
+    is additive, so a touched date is recomputed from those small count
+    rows of all committed runs rather than by rescanning bronze.  The
+    accuracy table is partitioned by date and written with dynamic partition
+    overwrite: dates the run does not touch keep their files.
     """
     ledger = DeliveryLedger(spark, f"{root}/_ledger")
     last = ledger.last_run()
@@ -209,14 +210,26 @@ def rebuild_accuracy_dates(spark: SparkSession, trips: DataFrame, deliveries: Da
     if pending is None:
         return last
     run = last + 1
-    rows = trips.join(pending.select(tp.BATCH_ID), tp.BATCH_ID, "left_semi")
-    dated = with_status(rows, tp.rules()).select(
-        wall_date(F.col(tp.PICKUP)).alias("pickup_date"), STATUS_COL)
-    write_run(dated, f"{root}/bronze", run, partition_by=["pickup_date"])
-    bronze = committed(storage.read(spark, f"{root}/bronze"), run)
-    touched = bronze.where(F.col(RUN_COL) == run).select("pickup_date").distinct()
-    scope = bronze.join(touched, "pickup_date", "left_semi")
-    accuracy = daily_accuracy(scope.withColumnRenamed("pickup_date", "_d"), "_d")
+    stamps = pending.select(tp.BATCH_ID, F.col("delivered_ts").alias("ingestion_ts"))
+    rows = trips.join(stamps, tp.BATCH_ID, "inner").select(*trips.columns, "ingestion_ts")
+    write_run(rows, f"{root}/bronze", run)
+    added = committed(storage.read(spark, f"{root}/bronze"), run).where(F.col(RUN_COL) == run)
+    is_pass = F.col(STATUS_COL) == F.lit(PASS)
+    counts = (with_status(added, tp.rules())
+              .groupBy(wall_date(F.col(tp.PICKUP)).alias("pickup_date"))
+              .agg(F.count_if(is_pass).alias("pass_n"), F.count_if(~is_pass).alias("fail_n")))
+    write_run(counts, f"{root}/daily_counts", run)
+    all_counts = committed(storage.read(spark, f"{root}/daily_counts"), run)
+    touched = all_counts.where(F.col(RUN_COL) == run).select("pickup_date")
+    totals = (all_counts.join(touched, "pickup_date", "left_semi")
+              .groupBy(F.col("pickup_date").alias("date"))
+              .agg(F.sum("pass_n").alias("accurate_records"), F.sum("fail_n").alias("inaccurate_records"))
+              .where(F.col("accurate_records") > 0))
+    accuracy = totals.select(
+        "date", F.col("accurate_records").cast("bigint").alias("accurate_records"),
+        F.col("inaccurate_records").cast("bigint").alias("inaccurate_records"),
+        pct(F.col("accurate_records"), F.col("accurate_records") + F.col("inaccurate_records")).alias("accuracy_pct"),
+        F.lit(ACCURACY).alias("dimension"))
     storage.overwrite(accuracy, f"{root}/quality_accuracy", partition_by=["date"], dynamic=True)
     ledger.commit(pending, run)
     return run
@@ -229,3 +242,56 @@ def date_partition_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     return storage.read(spark, f"{root}/quality_accuracy").select(
         F.col("date").cast("date").alias("date"), "accurate_records", "inaccurate_records", "accuracy_pct",
         "dimension")
+
+
+# Reference SQL (DuckDB) for the jobs above.
+_CURRENT = """
+cur AS (
+  SELECT t.* FROM taxi_trips t JOIN load_batches b USING (batch_id)
+  QUALIFY row_number() OVER (PARTITION BY t.trip_id ORDER BY b.delivered_ts DESC, t.batch_id DESC) = 1)
+"""
+
+DISTINCT_TRIPS_SQL = "SELECT DISTINCT * FROM taxi_trips\n"
+
+CURRENT_TRIPS_SQL = f"WITH {_CURRENT} SELECT * FROM cur\n"
+
+CURRENT_VALIDATED_SQL = (f"WITH {_CURRENT}, v AS ({tp.validated_trips_sql('cur')}) "
+                         "SELECT trip_id, batch_id, dq_failure_reasons, dq_status FROM v\n")
+
+CURRENT_ACCURACY_SQL = f"""
+WITH {_CURRENT}, v AS ({tp.validated_trips_sql('cur')})
+SELECT CAST(tpep_pickup_datetime AS DATE) AS date,
+       count(*) FILTER (WHERE dq_status = 'PASS') AS accurate_records,
+       count(*) FILTER (WHERE dq_status = 'FAIL') AS inaccurate_records,
+       round(CAST(count(*) FILTER (WHERE dq_status = 'PASS') AS DOUBLE) / CAST(count(*) AS DOUBLE) * 100, 2)
+         AS accuracy_pct,
+       'ACCURACY' AS dimension
+FROM v GROUP BY 1 HAVING count(*) FILTER (WHERE dq_status = 'PASS') > 0
+"""
+
+VERDICT_STATUS_SQL = f"""
+WITH {_CURRENT}, v AS ({tp.validated_trips_sql('cur')}),
+r AS (SELECT trip_id, verdict FROM trip_reviews
+      QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY reviewed_ts DESC, review_id DESC) = 1)
+SELECT r.verdict, v.dq_status, count(*) AS trips
+FROM r LEFT JOIN v USING (trip_id) GROUP BY 1, 2
+"""
+
+DELIVERY_STAMPED_SQL = """
+SELECT t.*, b.delivered_ts AS ingestion_ts FROM taxi_trips t JOIN load_batches b USING (batch_id)
+"""
+
+FIRST_DELIVERY_PER_FILE_SQL = """
+WITH f AS (SELECT batch_id, delivered_ts FROM load_batches
+           QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY delivered_ts, batch_id) = 1)
+SELECT t.*, f.delivered_ts AS ingestion_ts FROM taxi_trips t JOIN f USING (batch_id)
+"""
+
+INCREMENTAL_MASTER_SQL = f"""
+WITH s AS ({tp.validated_trips_sql('taxi_trips')}),
+p AS (SELECT s.PULocationID, b.delivered_ts, s.batch_id FROM s JOIN load_batches b USING (batch_id)
+      WHERE s.dq_status = 'PASS')
+SELECT PULocationID AS location_id, CAST(0.95 AS DOUBLE) AS confidence_score, 'ACTIVE' AS lifecycle_state,
+       arg_min(delivered_ts, (delivered_ts, batch_id)) AS effective_start_ts
+FROM p GROUP BY PULocationID
+"""
