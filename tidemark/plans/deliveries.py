@@ -295,3 +295,25 @@ SELECT PULocationID AS location_id, CAST(0.95 AS DOUBLE) AS confidence_score, 'A
        arg_min(delivered_ts, (delivered_ts, batch_id)) AS effective_start_ts
 FROM p GROUP BY PULocationID
 """
+
+
+def billing_error_model(spark: SparkSession, folder: str, report: dict | None = None) -> DataFrame:
+    """Error probability for every distinct trip, learned from auditors' latest verdicts.
+
+    The held-out area under the ROC curve and the split sizes are written to a
+    one-row report table next to the scores (and into ``report`` if given).
+    """
+    from tidemark.operators.billing_model import fit_and_score, trip_features
+
+    current = current_trips(tp.trips(spark, folder), _deliveries(spark, folder))
+    verdicts = latest_by(tp.load(spark, folder, tp.REVIEWS), tp.TRIP_ID, ["reviewed_ts", "review_id"], ["verdict"])
+    labels = verdicts.select(tp.TRIP_ID, (F.col("verdict") == F.lit("BILLING_ERROR")).cast("double").alias("label"))
+    root = fresh_folder(spark, "billing_model")
+    features_path = f"{root}/features"
+    storage.overwrite(trip_features(current), features_path)
+    result = fit_and_score(storage.read(spark, features_path), labels)
+    summary = {"held_out_auc": result.held_out_auc, "train_rows": result.train_rows, "test_rows": result.test_rows}
+    storage.overwrite(spark.createDataFrame([summary]), f"{root}/model_report")
+    if report is not None:
+        report.update(summary)
+    return result.scores
