@@ -24,16 +24,17 @@ def publish(spark: SparkSession, database: str, tables: dict[str, str],
             fmt: str = storage.DEFAULT_FORMAT) -> list[str]:
     """Create ``database`` if absent and register each ``name -> path`` in it."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
+    options = " OPTIONS (mergeSchema 'true')" if fmt == "parquet" else ""
     published = []
     for name, path in tables.items():
         qualified = f"{_quote(database)}.{_quote(name)}"
         location = path.replace("'", "\\'")
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING {fmt} LOCATION '{location}'")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING {fmt}{options} LOCATION '{location}'")
         spark.catalog.refreshTable(f"{database}.{name}")
         stored = storage.read(spark, path, fmt).schema
         if set(stored.fieldNames()) != set(spark.table(f"{database}.{name}").columns):
             spark.sql(f"DROP TABLE {qualified}")
-            spark.sql(f"CREATE TABLE {qualified} USING {fmt} LOCATION '{location}'")
+            spark.sql(f"CREATE TABLE {qualified} USING {fmt}{options} LOCATION '{location}'")
         published.append(f"{database}.{name}")
     return published
 
