@@ -121,14 +121,22 @@ def daily_consistency(facts: DataFrame, time_col, key_col, master: DataFrame,
 def daily_consistency_own_keys(facts: DataFrame, time_col, key_col) -> DataFrame:
     """Consistency against the master that the same rows define (their distinct keys).
 
-    The master keys are read off the (date, key) pre-aggregate itself.  Both
-    uses of the pre-aggregate are the same exchange, which Spark reuses, so
-    the facts are scanned and shuffled once.
+    Every non-NULL key of these rows is, by construction, a key of that
+    master, and NULL never matches; so a row is consistent exactly when its
+    key is not NULL.  That makes this one aggregate with no join and a
+    single scan, with the same result as building the master and joining it.
     """
-    per_key = key_counts(facts, time_col, key_col)
-    own = (per_key.where(F.col("_key").isNotNull()).select(F.col("_key").alias("_mkey"))
-           .distinct().withColumn("_hit", F.lit(True)))
-    return consistency_of_counts(per_key, own)
+    key = as_column(key_col)
+    return (
+        facts.where(as_column(time_col).isNotNull())
+        .groupBy(_date(time_col))
+        .agg(F.count(F.lit(1)).alias("total_records"), F.count_if(key.isNotNull()).alias("consistent_records"))
+        .select(
+            DATE, "total_records", "consistent_records",
+            pct(F.col("consistent_records"), F.col("total_records")).alias("consistency_pct"),
+            F.lit(CONSISTENCY).alias("dimension"),
+        )
+    )
 
 
 def consistency_of_counts(per_key: DataFrame, keys: DataFrame) -> DataFrame:

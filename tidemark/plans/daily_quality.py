@@ -57,8 +57,8 @@ def quality_timeliness(spark: SparkSession, folder: str, as_of=tp.DEFAULT_AS_OF)
 def quality_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """Per pickup date: PASS trips whose pickup zone is a key of the location master.
 
-    The master is the set of distinct pickup zones of PASS trips, read off the
-    same (date, zone) pre-aggregate, so trips are scanned once.
+    The master is the set of distinct pickup zones of PASS trips, so a PASS
+    trip matches exactly when its zone is not NULL: one scan, one aggregate.
     """
     rows = passed(tp.status_trips(spark, folder))
     return _stored(metrics.daily_consistency_own_keys(rows, tp.PICKUP, tp.PU), spark,
@@ -69,9 +69,9 @@ def scorecard(validated: DataFrame, as_of=tp.DEFAULT_AS_OF) -> DataFrame:
     """All four daily dimensions side by side, from one scan of validated trips.
 
     Trips are reduced to one row per (date, pickup zone) holding every count
-    the four metrics need.  The location master (zones with a PASS trip) is
-    found with a window over that small aggregate, then a second aggregate
-    rolls it up per date.
+    the four metrics need, then rolled up per date.  The location master is
+    the set of zones with a PASS trip, so every PASS trip with a non-NULL zone
+    matches it: consistency needs no join.
     """
     is_pass = F.col(STATUS_COL) == F.lit(PASS)
     complete = F.col(tp.PU).isNotNull() & F.col(tp.DO).isNotNull()
@@ -86,9 +86,8 @@ def scorecard(validated: DataFrame, as_of=tp.DEFAULT_AS_OF) -> DataFrame:
             F.sum(F.when(is_pass, delay)).alias("delay_s"),
         )
     )
-    mastered = F.col("_key").isNotNull() & (F.max("pass_n").over(Window.partitionBy("_key")) > 0)
     daily = (
-        per_zone.select("*", mastered.alias("_hit"))
+        per_zone.select("*", F.col("_key").isNotNull().alias("_hit"))
         .groupBy("date")
         .agg(
             F.sum("pass_n").alias("pass_n"),
