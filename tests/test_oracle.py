@@ -54,6 +54,7 @@ CASES = [
     (ld.quality_by_batch, ld.BATCH_OUTCOME_SQL),
     (ld.late_rows_by_batch, ld.LATE_ROWS_SQL),
     (ld.redelivered_files, ld.REDELIVERED_FILES_SQL),
+    (ld.failure_reasons_by_batch, ld.BATCH_FAILURE_REASONS_SQL),
     (dl.trips_exact_dedup, dl.DISTINCT_TRIPS_SQL),
     (dl.trips_latest_version, dl.CURRENT_TRIPS_SQL),
     (dl.silver_current_trips, dl.CURRENT_VALIDATED_SQL),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import wall_date
 from tidemark.functions.rules import PASS, STATUS_COL
+from tidemark.operators.validate import failed, reason_counts
 from tidemark.plans import trips as tp
 from tidemark.session import fresh_folder
 from tidemark.sources import storage
@@ -90,6 +91,18 @@ def quality_by_batch(spark: SparkSession, folder: str) -> DataFrame:
                            for c in ("total_records", "pass_records", "fail_records")])
 
 
+def failure_reasons_by_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined trips per delivered file and failure reason, to trace defects to a feed.
+
+    Reasons are exploded and counted per (batch, reason) map-side; only that
+    small aggregate meets the deliveries table for the file name.
+    """
+    counts = reason_counts(failed(tp.validated_trips(spark, folder)).select(tp.BATCH_ID, "dq_failure_reasons"),
+                           [tp.BATCH_ID])
+    batches = tp.load(spark, folder, tp.BATCHES).select(tp.BATCH_ID, "file_name")
+    return counts.join(batches, tp.BATCH_ID, "left").select(tp.BATCH_ID, "file_name", "reason", "failed_records")
+
+
 def late_rows_by_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivery, trips whose pickup date falls before or after the month it covers."""
     per_date = tp.trips(spark, folder).groupBy(
@@ -161,3 +174,9 @@ SELECT file_name, count(*) AS deliveries,
        arg_max(batch_id, (delivered_ts, batch_id)) AS last_batch_id, max(delivered_ts) AS last_delivered_ts
 FROM load_batches GROUP BY 1 HAVING count(*) >= 2
 """
+
+BATCH_FAILURE_REASONS_SQL = _V + """,
+r AS (SELECT batch_id, unnest(dq_failure_reasons) AS reason FROM v WHERE dq_status = 'FAIL')
+SELECT r.batch_id, b.file_name, r.reason, count(*) AS failed_records
+FROM r LEFT JOIN load_batches b USING (batch_id) GROUP BY 1, 2, 3
+"""
