@@ -64,7 +64,7 @@ def test_added_column_reads_null_for_old_rows_and_by_name(spark, workdir):
     raw = edge_trips(spark)
     storage.append(raw, path)
     storage.append(raw.withColumn("tip_amount", F.lit(1.5).cast(DoubleType())), path)
-    back = storage.read(spark, path)
+    back = storage.read_evolving(spark, path)
     assert back.count() == 34
     assert back.where(F.col("tip_amount").isNull()).count() == 17
     catalog.publish(spark, "evolving", {"trips": path})

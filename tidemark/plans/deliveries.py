@@ -142,7 +142,7 @@ def _bronze(spark: SparkSession, root: str, run: int, trips: DataFrame) -> DataF
     """Committed bronze rows; an empty table of the right shape before any load."""
     if not storage.exists(spark, f"{root}/bronze"):
         return storage.stamp(trips.limit(0))
-    return committed(storage.read(spark, f"{root}/bronze"), run).select(*trips.columns, "ingestion_ts")
+    return committed(storage.read_evolving(spark, f"{root}/bronze"), run).select(*trips.columns, "ingestion_ts")
 
 
 def ingest_skip_empty(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,7 +34,7 @@ def bronze_ingest(spark: SparkSession, folder: str, as_of=tp.DEFAULT_AS_OF) -> D
     """Append the raw batch to an empty bronze table (skipped when empty), read it back."""
     path = f"{fresh_folder(spark, 'bronze')}/bronze_yellow_taxi"
     storage.ingest(tp.trips(spark, folder), path, as_of)
-    return storage.read(spark, path)
+    return storage.read_evolving(spark, path)
 
 
 def table_append(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +43,7 @@ def table_append(spark: SparkSession, folder: str) -> DataFrame:
     rows = tp.trips(spark, folder)
     storage.append(rows, path)
     storage.append(rows, path)
-    return storage.read(spark, path)
+    return storage.read_evolving(spark, path)
 
 
 def table_overwrite(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,7 +75,7 @@ def table_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
     v1_ids = tp.load(spark, folder, tp.BATCHES).where(F.col("schema_version") == 1).select(tp.BATCH_ID)
     storage.append(rows.join(v1_ids, tp.BATCH_ID, "left_semi").drop("cbd_congestion_fee"), path)
     storage.append(rows.join(v1_ids, tp.BATCH_ID, "left_anti"), path)
-    return storage.read(spark, path).select(*rows.columns)
+    return storage.read_evolving(spark, path).select(*rows.columns)
 
 
 def quality_by_batch(spark: SparkSession, folder: str) -> DataFrame:

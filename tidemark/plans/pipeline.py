@@ -47,7 +47,7 @@ def run_pipeline(spark: SparkSession, raw: DataFrame, root: str, as_of=tp.DEFAUL
     storage.ingest(raw, paths["bronze_yellow_taxi"], as_of, fmt)
     if not storage.exists(spark, paths["bronze_yellow_taxi"], fmt):
         return None
-    bronze = storage.read(spark, paths["bronze_yellow_taxi"], fmt)
+    bronze = storage.read_evolving(spark, paths["bronze_yellow_taxi"], fmt)
     split_to_tables(bronze, paths["silver_yellow_taxi_pass"], paths["silver_yellow_taxi_fail"], fmt)
     passed = storage.read(spark, paths["silver_yellow_taxi_pass"], fmt)
     failed = storage.read(spark, paths["silver_yellow_taxi_fail"], fmt)

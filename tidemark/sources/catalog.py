@@ -31,7 +31,7 @@ def publish(spark: SparkSession, database: str, tables: dict[str, str],
         location = path.replace("'", "\\'")
         spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING {fmt}{options} LOCATION '{location}'")
         spark.catalog.refreshTable(f"{database}.{name}")
-        stored = storage.read(spark, path, fmt).schema
+        stored = storage.read(spark, path, fmt, merge_schema=True).schema
         if set(stored.fieldNames()) != set(spark.table(f"{database}.{name}").columns):
             spark.sql(f"DROP TABLE {qualified}")
             spark.sql(f"CREATE TABLE {qualified} USING {fmt}{options} LOCATION '{location}'")

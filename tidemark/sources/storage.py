@@ -21,9 +21,14 @@ from tidemark.functions.columns import instant
 DEFAULT_FORMAT = "parquet"
 
 
-def read(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT, merge_schema: bool = True,
+def read(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT, merge_schema: bool = False,
          schema: StructType | None = None) -> DataFrame:
-    """Current contents of a table; files written with added columns read NULL there."""
+    """Current contents of a table.
+
+    With ``merge_schema`` the schema is the union over all Parquet files, so
+    files written before a column was added read NULL there.  Merging reads
+    every file footer, so it is only asked for on tables that can evolve.
+    """
     reader = spark.read.format(fmt)
     if fmt == "parquet" and merge_schema:
         reader = reader.option("mergeSchema", "true")
@@ -97,6 +102,11 @@ def stamp(df: DataFrame, as_of=None, column: str = "ingestion_ts") -> DataFrame:
     return df.select("*", value.alias(column))
 
 
+def read_evolving(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
+    """Read a table whose appends may have added columns (such as bronze)."""
+    return read(spark, path, fmt, merge_schema=True)
+
+
 def ingest(df: DataFrame, path: str, as_of=None, fmt: str = DEFAULT_FORMAT) -> bool:
     """Append a raw batch to bronze with ``ingestion_ts``; skip an empty batch.
 
