@@ -100,12 +100,12 @@ def remove_recurring(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     shards = int(size // SHARD_BYTES) + 1
     dealt = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-                        F.pmod(F.xxhash64(id_col), F.lit(shards)).cast("long").alias("shard"))
+                        F.pmod(F.xxhash64(id_col, text_col), F.lit(shards)).cast("long").alias("shard"))
     named = map_rows(dealt, {"shard": "shard"}, [F.col("text")], {"phrase": "string"},
                      lambda text: ((p,) for p in named_phrases(text, window, phrase)))
-    recurring = (named.groupBy("phrase", "shard").agg(F.count("*").alias("n"))
-                 .groupBy("phrase").agg(F.sum("n").alias("n"), F.collect_list("shard").alias("shards"))
-                 .where("n > 1").select("phrase", F.explode("shards").alias("shard")))
+    counted = stored(named.groupBy("phrase", "shard").agg(F.count("*").alias("n")), "phrases")
+    found_twice = counted.groupBy("phrase").agg(F.sum("n").alias("total")).where("total > 1").select("phrase")
+    recurring = counted.select("phrase", "shard").join(found_twice, "phrase")
 
     id_type = dealt.schema["id"].dataType.simpleString()
     names = ["row", "id", "n_words", "digest", "words", "first", "hashes"]
