@@ -7,9 +7,10 @@ would move several times the corpus, so the search narrows in steps:
 1. Each window names one short phrase inside it, the one with the smallest hash.
    Equal windows name equal phrases, and neighbours mostly share theirs, so
    about one phrase in fifteen words is counted.
-2. Phrases found twice or more are confirmed as recurring and sent to the
-   document shards that hold them.  Every shard compiles its phrases into an
-   Aho-Corasick automaton and streams its documents through it.
+2. Phrases found twice or more, counted by their hashes, are confirmed as
+   recurring and announced to the document shards that hold them.  Every shard
+   compiles its recurring phrases into an Aho-Corasick automaton and streams its
+   documents through it.
 3. Only windows around a located phrase are hashed, counted over the corpus and
    joined back, which tells exactly which windows recur.
 """
@@ -51,15 +52,14 @@ def _phrase_hashes(words: bytes, window: int, phrase: int):
     return hashes, _sliding(hashes, span, np.minimum), starts, ends
 
 
-def named_phrases(text: str | None, window: int = WINDOW_WORDS, phrase: int = PHRASE_WORDS) -> list[str]:
-    """The phrases that the windows of a text name, one entry per place."""
-    words = spaced_words(text)
+def named_phrases(words: bytes, window: int = WINDOW_WORDS, phrase: int = PHRASE_WORDS):
+    """(hashes, first bytes, end bytes) of the phrases that the windows of a space-joined text name, one entry per place."""
     hashes, least, starts, ends = _phrase_hashes(words, window, phrase)
     if not len(hashes):
-        return []
+        return hashes.view(np.int64), starts[:0], ends[:0]
     pad = np.zeros(window - phrase, np.uint64)
     named = np.flatnonzero(_sliding(np.concatenate([pad, least, pad]), len(pad) + 1, np.maximum) == hashes)
-    return [words[a:b].decode("latin-1") for a, b in zip(starts[named].tolist(), ends[named + phrase - 1].tolist())]
+    return hashes[named].view(np.int64), starts[named], ends[named + phrase - 1]
 
 
 def suspect_windows(words: bytes, automaton, window: int = WINDOW_WORDS, phrase: int = PHRASE_WORDS):
@@ -101,9 +101,10 @@ def remove_recurring(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     shards = int(size // SHARD_BYTES) + 1
     dealt = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                         F.pmod(F.xxhash64(id_col, text_col), F.lit(shards)).cast("long").alias("shard"))
-    named = map_rows(dealt, {"shard": "shard"}, [F.col("text")], {"phrase": "string"},
-                     lambda text: ((p,) for p in named_phrases(text, window, phrase)))
-    counted = stored(named.groupBy("phrase", "shard").agg(F.count("*").alias("n")), "phrases")
+    named = map_rows(dealt, {"shard": "shard"}, [F.col("text")], {"hashes": "array<long>"},
+                     lambda text: [(named_phrases(spaced_words(text), window, phrase)[0],)])
+    counted = stored(named.select("shard", F.explode("hashes").alias("phrase"))
+                     .groupBy("phrase", "shard").agg(F.count("*").alias("n")), "phrases")
     found_twice = counted.groupBy("phrase").agg(F.sum("n").alias("total")).where("total > 1").select("phrase")
     recurring = counted.select("phrase", "shard").join(found_twice, "phrase")
 
@@ -111,14 +112,19 @@ def remove_recurring(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     names = ["row", "id", "n_words", "digest", "words", "first", "hashes"]
 
     def locate(key, phrases: pa.Table, texts: pa.Table) -> pa.Table:
-        automaton = compile_phrases(phrases["phrase"].to_pylist())
-        rows = []
+        wanted, shown = np.sort(phrases["phrase"].to_numpy()), set()
+        for text in texts["text"] if len(wanted) else ():
+            words = spaced_words(text.as_py())
+            named, starts, ends = named_phrases(words, window, phrase)
+            there = wanted[np.minimum(np.searchsorted(wanted, named), len(wanted) - 1)] == named
+            shown.update(words[a:b].decode("latin-1") for a, b in zip(starts[there].tolist(), ends[there].tolist()))
+        automaton, rows = compile_phrases(sorted(shown)), []
         for n, text in enumerate(texts["text"]):
             words = spaced_words(text.as_py())
             first, hashes = suspect_windows(words, automaton, window, phrase)
-            shown = words.decode("utf-8", "surrogatepass") if with_text or len(first) else None
+            kept = words.decode("utf-8", "surrogatepass") if with_text or len(first) else None
             rows.append((key[0].as_py() << 32 | n, words.count(b" ") + bool(words), hashlib.sha256(words).hexdigest(),
-                         shown, first, hashes.view(np.int64)))
+                         kept, first, hashes.view(np.int64)))
         columns = [pa.array(c, ARROW_TYPES[t]) for c, t in
                    zip(zip(*rows), ("long", "long", "string", "string", "array<long>", "array<long>"))]
         if not rows:
