@@ -7,12 +7,16 @@ would move several times the corpus, so the search narrows in steps:
 1. Each window names one short phrase inside it, the one with the smallest hash.
    Equal windows name equal phrases, and neighbours mostly share theirs, so
    about one phrase in fifteen words is counted.
-2. Phrases found twice or more, counted by their hashes, are confirmed as
-   recurring and announced to the document shards that hold them.  Every shard
-   compiles its recurring phrases into an Aho-Corasick automaton and streams its
-   documents through it.
-3. Only windows around a located phrase are hashed, counted over the corpus and
-   joined back, which tells exactly which windows recur.
+2. Phrases are counted over the corpus by their hashes.  Those found only once
+   are announced to the document shard that holds them; all others recur.  Every
+   shard compiles its recurring phrases into an Aho-Corasick automaton and
+   streams its documents through it.
+3. Only windows around a located phrase are hashed and counted over the corpus.
+   Those found only once are announced to their shard as well, which then cuts
+   all the others.
+
+What occurs once names its only place, so neither count needs a join, and a
+passage that half of the corpus shares costs no task more than another.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ import hashlib
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,6 +92,17 @@ def compile_phrases(phrases) -> ahocorasick.Automaton:
     return automaton
 
 
+def shard_suspects(texts: list[bytes], once: np.ndarray, window: int, phrase: int):
+    """``suspect_windows`` of each text of a shard, given the hashes of phrases that occur only once."""
+    once, recurring = np.sort(once), set()
+    for words in texts:
+        named, starts, ends = named_phrases(words, window, phrase)
+        again = once[np.minimum(np.searchsorted(once, named), len(once) - 1)] != named if len(once) else named == named
+        recurring.update(words[a:b].decode("latin-1") for a, b in zip(starts[again].tolist(), ends[again].tolist()))
+    automaton = compile_phrases(sorted(recurring))
+    return [suspect_windows(words, automaton, window, phrase) for words in texts]
+
+
 def remove_recurring(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      window: int = WINDOW_WORDS, phrase: int = PHRASE_WORDS, with_text: bool = True) -> DataFrame:
     """One row per input row: id, ``n_words``, ``n_removed``, ``kept_sha256`` and, if asked for, ``kept_text``.
@@ -99,62 +115,47 @@ def remove_recurring(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     shards = int(size // SHARD_BYTES) + 1
-    dealt = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-                        F.pmod(F.xxhash64(id_col, text_col), F.lit(shards)).cast("long").alias("shard"))
-    named = map_rows(dealt, {"shard": "shard"}, [F.col("text")], {"hashes": "array<long>"},
+    dealt = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("row"))
+             .withColumn("shard", F.pmod("row", F.lit(shards)).cast("long")))
+    named = map_rows(dealt, {"shard": "shard"}, [F.col("text")], {"phrases": "array<long>"},
                      lambda text: [(named_phrases(spaced_words(text), window, phrase)[0],)])
-    counted = stored(named.select("shard", F.explode("hashes").alias("phrase"))
-                     .groupBy("phrase", "shard").agg(F.count("*").alias("n")), "phrases")
-    found_twice = counted.groupBy("phrase").agg(F.sum("n").alias("total")).where("total > 1").select("phrase")
-    recurring = counted.select("phrase", "shard").join(found_twice, "phrase")
-
-    id_type = dealt.schema["id"].dataType.simpleString()
-    names = ["row", "id", "n_words", "digest", "words", "first", "hashes"]
+    once = stored(named.select("shard", F.explode("phrases").alias("value")).groupBy("value")
+                  .agg(F.count("*").alias("n"), F.min("shard").alias("shard")).where("n = 1")
+                  .select("shard", F.lit(None).cast("long").alias("row"), "value"), "phrases")
 
     def locate(key, phrases: pa.Table, texts: pa.Table) -> pa.Table:
-        wanted, shown = np.sort(phrases["phrase"].to_numpy()), set()
-        for text in texts["text"] if len(wanted) else ():
-            words = spaced_words(text.as_py())
-            named, starts, ends = named_phrases(words, window, phrase)
-            there = wanted[np.minimum(np.searchsorted(wanted, named), len(wanted) - 1)] == named
-            shown.update(words[a:b].decode("latin-1") for a, b in zip(starts[there].tolist(), ends[there].tolist()))
-        automaton, rows = compile_phrases(sorted(shown)), []
-        for n, text in enumerate(texts["text"]):
-            words = spaced_words(text.as_py())
-            first, hashes = suspect_windows(words, automaton, window, phrase)
-            kept = words.decode("utf-8", "surrogatepass") if with_text or len(first) else None
-            rows.append((key[0].as_py() << 32 | n, words.count(b" ") + bool(words), hashlib.sha256(words).hexdigest(),
-                         kept, first, hashes.view(np.int64)))
-        columns = [pa.array(c, ARROW_TYPES[t]) for c, t in
-                   zip(zip(*rows), ("long", "long", "string", "string", "array<long>", "array<long>"))]
-        if not rows:
-            return pa.table({name: [] for name in names}).cast(located_schema(texts.schema.field("id").type))
-        return pa.table([columns[0], texts["id"], *columns[1:]], names=names)
-
-    def located_schema(id_kind):
-        return pa.schema(list(zip(names, [ARROW_TYPES["long"], id_kind, ARROW_TYPES["long"], pa.string(), pa.string(),
-                                          ARROW_TYPES["array<long>"], ARROW_TYPES["array<long>"]])))
-
-    located = stored(
-        recurring.groupBy("shard").cogroup(dealt.groupBy("shard"))
-        .applyInArrow(locate, f"row long, id {id_type}, n_words long, digest string, words string, "
-                              "first array<long>, hashes array<long>"), "located")
-    windows = located.select("row", F.explode(F.arrays_zip("first", "hashes")).alias("w")).select("row", "w.*")
-    twice = windows.groupBy("hashes").agg(F.count("*").alias("n")).where("n > 1").select("hashes")
-    marked = stored(windows.join(twice, "hashes").groupBy("row").agg(F.collect_list("first").alias("marked")), "marked")
-
-    def cut(words: str, n_words: int, first: list[int]):
-        kept = np.flatnonzero(~covered(np.array(first), window, n_words))
-        parts = words.encode("utf-8", "surrogatepass").split(b" ")
-        left = b" ".join([parts[i] for i in kept.tolist()])
-        yield (n_words - len(kept), hashlib.sha256(left).hexdigest(),
-               left.decode("utf-8", "surrogatepass") if with_text else None)
-
-    changed = map_rows(located.select("row", "id", "n_words", "words").join(marked, "row"),
-                       {id_col: "id", "n_words": "n_words"}, [F.col("words"), F.col("n_words"), F.col("marked")],
-                       {"n_removed": "long", "kept_sha256": "string", "kept_text": "string"}, cut)
-    same = located.join(marked.select("row"), "row", "left_anti").select(
-        F.col("id").alias(id_col), "n_words", F.lit(0).cast("long").alias("n_removed"),
-        F.col("digest").alias("kept_sha256"), F.col("words").alias("kept_text"))
-    result = same.unionByName(changed)
+        found = shard_suspects([spaced_words(t.as_py()) for t in texts["text"]], phrases["value"].to_numpy(), window, phrase)
+        first, hashes = (np.concatenate([f[i] for f in found] or [np.zeros(0)]) for i in (0, 1))
+        rows = np.repeat(texts["row"].to_numpy(), [len(f[0]) for f in found])
+        return pa.table([pa.array(np.full(len(rows), key[0].as_py()), pa.int64()), pa.array(rows, pa.int64()),
+                         pa.array(first.astype(np.int64)), pa.array(hashes.view(np.int64))],
+                        names=["shard", "row", "first", "hash"])
+
+    windows = (once.groupBy("shard").cogroup(dealt.groupBy("shard"))
+               .applyInArrow(locate, "shard long, row long, first long, hash long"))
+    lone = (windows.groupBy("hash").agg(F.count("*").alias("n"), *[F.min(c).alias(c) for c in ("shard", "row", "first")])
+            .where("n = 1").select("shard", "row", F.col("first").alias("value")))
+
+    def cut(key, notes: pa.Table, texts: pa.Table) -> pa.Table:
+        lone_windows, lone_phrases = (notes.filter(f(notes["row"])) for f in (pc.is_valid, pc.is_null))
+        spared: dict[int, list[int]] = {}
+        for row, first in zip(lone_windows["row"].to_pylist(), lone_windows["value"].to_pylist()):
+            spared.setdefault(row, []).append(first)
+        words = [spaced_words(t.as_py()) for t in texts["text"]]
+        columns: list[list] = [[], [], [], []]
+        for row, text, (first, _) in zip(texts["row"].to_pylist(), words,
+                                         shard_suspects(words, lone_phrases["value"].to_numpy(), window, phrase)):
+            parts = text.split(b" ") if text else []
+            gone = covered(np.setdiff1d(first, spared.get(row, [])), window, len(parts))
+            left = b" ".join([parts[i] for i in np.flatnonzero(~gone).tolist()]) if gone.any() else text
+            for column, value in zip(columns, (len(parts), int(gone.sum()), hashlib.sha256(left).hexdigest(),
+                                               left.decode("utf-8", "surrogatepass") if with_text else None)):
+                column.append(value)
+        types = [ARROW_TYPES[t] for t in ("long", "long", "string", "string")]
+        return pa.table([texts["id"], *[pa.array(c, t) for c, t in zip(columns, types)]],
+                        names=[id_col, "n_words", "n_removed", "kept_sha256", "kept_text"])
+
+    result = (once.unionByName(lone).groupBy("shard").cogroup(dealt.groupBy("shard"))
+              .applyInArrow(cut, f"`{id_col}` {dealt.schema['id'].dataType.simpleString()}, n_words long, n_removed long, "
+                                 "kept_sha256 string, kept_text string"))
     return result if with_text else result.drop("kept_text")
