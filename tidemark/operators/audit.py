@@ -8,10 +8,14 @@ which every comment is NULL still has a STRING comment column.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import as_column, instant, key_text
+from tidemark.sources import storage
 
 AUDIT_COLUMNS = ("entity_name", "record_id", "action", "performed_by", "comments", "action_ts")
 
@@ -50,6 +54,24 @@ def recorded_actions(actions: DataFrame, as_of=None) -> DataFrame:
                         F.col("performed_by"), F.col("comments"), as_of)
 
 
+class StewardAction(NamedTuple):
+    """One action as plain values; ``action`` is free text."""
+
+    entity_name: str
+    record_id: str
+    action: str
+    performed_by: str
+    comments: str | None = None
+
+
+def log_actions(spark: SparkSession, actions: Iterable[StewardAction], path: str, as_of=None) -> None:
+    """Append actions given as plain values to the steward log in one write; no actions, no write."""
+    rows = [tuple(action) for action in actions]
+    if rows:
+        schema = ", ".join(f"{name} string" for name in StewardAction._fields)
+        storage.append(recorded_actions(spark.createDataFrame(rows, schema), as_of), path)
+
+
 def auto_create_events(master: DataFrame, key: str = "location_id", entity: str = "location_master",
                        comments: str = "Auto-created from Silver PASS taxi data",
                        as_of=None) -> DataFrame:

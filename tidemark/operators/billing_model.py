@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -67,33 +67,49 @@ def held_out(trip_id: Column, share: float, seed: int) -> Column:
     return bucket < F.lit(int(share * 1_000_000))
 
 
+REPORT = ("labelled_trips long, labelled_errors long, training_trips long, held_out_trips long, "
+          "held_out_errors long, held_out_auc double")
+
+
 @dataclass
-class ScoredTrips:
-    scores: DataFrame
-    held_out_auc: float
-    train_rows: int
-    test_rows: int
+class BillingModel:
+    """A fitted model (None if the verdicts were all alike) and its one-row report on held-out trips."""
+
+    model: PipelineModel | None
+    share: float
+    report: DataFrame
+
+    def score(self, features: DataFrame) -> DataFrame:
+        """(trip_id, error_probability); the share of errors among the labels where no model could be fitted."""
+        if self.model is None:
+            return features.select("trip_id", F.lit(self.share).alias("error_probability"))
+        return self.model.transform(features).select(
+            "trip_id", vector_to_array(F.col("probability"))[1].alias("error_probability"))
 
 
-def fit_and_score(features: DataFrame, labels: DataFrame, test_share: float = 0.2, seed: int = 7,
-                  max_iter: int = 60, max_depth: int = 5) -> ScoredTrips:
-    """Train on labelled trips outside the held-out share, report its AUC, score all trips.
+def fit(labelled: DataFrame, test_share: float = 0.2, seed: int = 7, max_iter: int = 60, max_depth: int = 5) -> BillingModel:
+    """Train on labelled trips outside the held-out share and report how the model ranks the others.
 
-    ``features`` holds trip_id and ``f_*`` columns for every trip; ``labels``
-    holds trip_id and ``label`` (1.0 or 0.0) for reviewed trips.
+    ``labelled`` holds trip_id, ``f_*`` columns and ``label`` (1.0 or 0.0).  The
+    area under the ROC curve is exact, equal probabilities counting half, and
+    NULL if the held-out trips lack one of the labels.
     """
-    names = [c for c in features.columns if c.startswith("f_")]
-    labelled = features.join(labels, "trip_id").withColumn("_test", held_out(F.col("trip_id"), test_share, seed))
-    train = labelled.where(~F.col("_test"))
-    test = labelled.where(F.col("_test"))
-    model = Pipeline(stages=[
-        VectorAssembler(inputCols=names, outputCol="features"),
-        GBTClassifier(labelCol="label", featuresCol="features", maxIter=max_iter, maxDepth=max_depth,
-                      seed=seed),
-    ]).fit(train)
-    evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
-                                              metricName="areaUnderROC")
-    auc = float(evaluator.evaluate(model.transform(test)))
-    scores = model.transform(features).select(
-        "trip_id", vector_to_array(F.col("probability"))[1].alias("error_probability"))
-    return ScoredTrips(scores, auc, train.count(), test.count())
+    names = [c for c in labelled.columns if c.startswith("f_")]
+    split = labelled.withColumn("_test", held_out(F.col("trip_id"), test_share, seed))
+    sizes = {r[0]: (r[1], int(r[2])) for r in split.groupBy("_test").agg(F.count("*"), F.sum("label")).collect()}
+    (train_n, train_errors), (test_n, test_errors) = sizes.get(False, (0, 0)), sizes.get(True, (0, 0))
+    total, errors = train_n + test_n, train_errors + test_errors
+    fitted = BillingModel(None, train_errors / train_n if train_n else 0.0, None)
+    if 0 < train_errors < train_n:
+        fitted.model = Pipeline(stages=[
+            VectorAssembler(inputCols=names, outputCol="features"),
+            GBTClassifier(labelCol="label", featuresCol="features", maxIter=max_iter, maxDepth=max_depth, seed=seed),
+        ]).fit(split.where(~F.col("_test")))
+    auc = None
+    if 0 < test_errors < test_n:
+        test = split.where("_test")
+        ranked = fitted.score(test).join(test.select("trip_id", "label"), "trip_id")
+        auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="error_probability",
+                                            metricName="areaUnderROC", numBins=0).evaluate(ranked)
+    fitted.report = labelled.sparkSession.createDataFrame([(total, errors, train_n, test_n, test_errors, auc)], REPORT)
+    return fitted

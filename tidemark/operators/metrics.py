@@ -93,15 +93,6 @@ def daily_timeliness(passed_rows: DataFrame, time_col, as_of, reference_col=None
     )
 
 
-def key_counts(facts: DataFrame, time_col, key_col) -> DataFrame:
-    """Rows per (date, key), dates not NULL: the pre-aggregate a lookup joins."""
-    return (
-        facts.where(as_column(time_col).isNotNull())
-        .groupBy(_date(time_col), as_column(key_col).alias("_key"))
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-
-
 def master_keys(master: DataFrame, master_key: str) -> DataFrame:
     """Distinct non-NULL keys of a master, so repeated master rows never inflate counts."""
     return (
@@ -114,8 +105,14 @@ def master_keys(master: DataFrame, master_key: str) -> DataFrame:
 
 def daily_consistency(facts: DataFrame, time_col, key_col, master: DataFrame,
                       master_key: str) -> DataFrame:
-    """Share of rows per date whose key exists in ``master``; NULL never matches."""
-    return consistency_of_counts(key_counts(facts, time_col, key_col), master_keys(master, master_key))
+    """Share of rows per date whose key exists in ``master``; NULL never matches.
+
+    For masters with many keys: rows meet the master first and are counted per
+    date after that, as counts per (date, key) would hardly be fewer.
+    """
+    rows = facts.where(as_column(time_col).isNotNull()).select(
+        _date(time_col), as_column(key_col).alias("_key"), F.lit(1).alias("_n"))
+    return consistency_of_counts(rows, master_keys(master, master_key))
 
 
 def daily_consistency_own_keys(facts: DataFrame, time_col, key_col) -> DataFrame:

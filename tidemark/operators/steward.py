@@ -15,6 +15,8 @@ from tidemark.functions.columns import canonical_code, strip_space, utc_date
 
 # The documented steward action vocabulary.
 KNOWN_ACTIONS = ("APPROVE", "REJECT", "AUTO_MERGE", "FIXED", "AUTO_CREATE")
+# Those of them that decide about a record; creations and unknown actions do not.
+DECISIONS = ("APPROVE", "REJECT", "AUTO_MERGE", "FIXED")
 
 
 def canonical_action(action="action") -> "F.Column":
@@ -49,6 +51,11 @@ def latest_actions(actions: DataFrame) -> DataFrame:
     )
 
 
+def latest_decisions(actions: DataFrame) -> DataFrame:
+    """``latest_actions`` of decisions only, so a later creation or unknown action cancels none."""
+    return latest_actions(actions.where(canonical_action().isin(*DECISIONS)))
+
+
 def daily_activity(actions: DataFrame) -> DataFrame:
     """Distinct actions per UTC day, actor (trimmed, lower case) and canonical action."""
     return actions.groupBy(

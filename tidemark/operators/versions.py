@@ -20,24 +20,20 @@ def exact_distinct(rows: DataFrame) -> DataFrame:
     return rows.distinct()
 
 
-def delivery_rank(deliveries: DataFrame, batch_col: str = "batch_id", ts_col: str = "delivered_ts") -> DataFrame:
-    """(batch id, order key) where the order key sorts deliveries by time, then id."""
-    return deliveries.select(F.col(batch_col), F.struct(F.col(ts_col).alias("ts"), F.col(batch_col).alias("id"))
-                             .alias("_order"))
-
-
 def latest_versions(rows: DataFrame, deliveries: DataFrame, key: str = "trip_id",
-                    batch_col: str = "batch_id") -> DataFrame:
+                    batch_col: str = "batch_id", ts_col: str = "delivered_ts") -> DataFrame:
     """For each key, its row from the latest delivery (greatest time, then greatest id).
 
     ``deliveries`` is the small delivery table; rows meet it through an
     equi-join on the batch id, which Spark broadcasts when its measured size
-    allows, before the single aggregate by key.
+    allows, before the single aggregate by key.  Rows of an unrecorded delivery
+    count as the oldest.  Pass only the columns that are needed afterwards: all
+    of them travel through the aggregate.
     """
     columns = rows.columns
-    tagged = rows.join(delivery_rank(deliveries, batch_col), batch_col, "left")
+    tagged = rows.join(deliveries.select(batch_col, F.col(ts_col).alias("_delivered")), batch_col, "left")
     return (tagged.groupBy(key)
-            .agg(F.max_by(F.struct(*[F.col(c) for c in columns]), F.col("_order")).alias("_row"))
+            .agg(F.max_by(F.struct(*columns), F.struct("_delivered", batch_col)).alias("_row"))
             .select(*[F.col(f"_row.{c}").alias(c) for c in columns]))
 
 

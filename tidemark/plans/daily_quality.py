@@ -157,16 +157,16 @@ def consistency_zone_reference(spark: SparkSession, folder: str) -> DataFrame:
 def timeliness_ingestion_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Daily mean hours from pickup to the delivery of the file that carried the trip.
 
-    PASS trips are first counted per (date, batch) with their summed pickup
-    seconds; only that aggregate meets the deliveries table.
+    PASS trips are first counted per (date, batch) with their summed seconds
+    since midnight; only that aggregate meets the deliveries table.
     """
     rows = passed(tp.status_trips(spark, folder))
     per_batch = rows.groupBy(wall_date(F.col(tp.PICKUP)).alias("date"), F.col(tp.BATCH_ID)).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(epoch_seconds(F.col(tp.PICKUP))).alias("pickup_s"))
+        F.count(F.lit(1)).alias("n"), F.sum(F.pmod(epoch_seconds(F.col(tp.PICKUP)), F.lit(86400))).alias("day_s"))
     arrivals = tp.load(spark, folder, tp.BATCHES).select(
         tp.BATCH_ID, epoch_seconds(F.col("delivered_ts")).alias("arrival_s"))
     joined = per_batch.join(arrivals, tp.BATCH_ID, "left")
-    lag = F.col("n") * F.col("arrival_s") - F.col("pickup_s")
+    lag = F.col("n") * (F.col("arrival_s") - F.unix_date("date").cast("long") * 86400) - F.col("day_s")
     daily = joined.groupBy("date").agg(F.sum(lag).alias("lag_s"), F.sum(
         F.when(F.col("arrival_s").isNotNull(), F.col("n"))).alias("n"))
     return daily.select(

@@ -1,13 +1,9 @@
 """Delivery-aware jobs: current trip versions and restartable incremental loads.
 
-Deliveries are taken in arrival order (delivered_ts, then batch_id).  Each
-incremental job keeps a ledger of processed deliveries (see
-``tidemark.sources.ledger``): a run takes every pending delivery at once,
-writes its outputs into partitions of its own run number and commits by
-appending to the ledger.  Because every merge here is order-insensitive
-within a run (a maximum, a minimum or a set union keyed by the delivery
-order), one run over many deliveries gives the same tables as one run per
-delivery, and a stopped run is simply redone.
+Deliveries are taken in arrival order (delivered_ts, then batch_id), one run
+each.  Every incremental job keeps a ledger of processed deliveries (see
+``tidemark.sources.ledger``): a run writes its outputs into folders of its own
+number and commits by appending to the ledger, so a stopped run is simply redone.
 """
 
 from __future__ import annotations
@@ -20,7 +16,7 @@ from tidemark.functions.rules import PASS, REASONS_COL, STATUS_COL
 from tidemark.operators.audit import auto_create_events
 from tidemark.operators.master import MASTER_COLUMNS, first_seen_master, new_master_rows
 from tidemark.operators.metrics import ACCURACY, daily_accuracy
-from tidemark.operators.validate import validate, with_status
+from tidemark.operators.validate import with_status
 from tidemark.operators.versions import exact_distinct, latest_by, latest_versions
 from tidemark.plans import trips as tp
 from tidemark.session import fresh_folder
@@ -32,6 +28,15 @@ def _deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return tp.load(spark, folder, tp.BATCHES)
 
 
+def _recorded(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Trips and deliveries; raises if trips name deliveries that were never recorded, as no run would load them."""
+    trips, deliveries = tp.trips(spark, folder), _deliveries(spark, folder)
+    unknown = trips.select(tp.BATCH_ID).distinct().join(deliveries, tp.BATCH_ID, "left_anti").limit(5).collect()
+    if unknown:
+        raise ValueError(f"trips name deliveries that are not recorded, such as {[r[0] for r in unknown]}")
+    return trips, deliveries
+
+
 # ---------------------------------------------------------------- current versions
 
 def current_trips(trips: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -46,8 +51,8 @@ def trips_exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_current_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Validated current version of every trip, stored and read back."""
-    current = current_trips(tp.trips(spark, folder), _deliveries(spark, folder))
-    out = validate(current, tp.rules()).select(tp.TRIP_ID, tp.BATCH_ID, REASONS_COL, STATUS_COL)
+    checked = tp.validated_trips(spark, folder).select(tp.TRIP_ID, tp.BATCH_ID, REASONS_COL, STATUS_COL)
+    out = current_trips(checked, _deliveries(spark, folder))
     path = f"{fresh_folder(spark, 'silver_current')}/silver_current_trips"
     storage.overwrite(out, path)
     return storage.read(spark, path)
@@ -55,8 +60,8 @@ def silver_current_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_accuracy_current(spark: SparkSession, folder: str) -> DataFrame:
     """Daily accuracy over current trip versions only."""
-    current = current_trips(tp.trips(spark, folder), _deliveries(spark, folder))
-    return daily_accuracy(with_status(current, tp.rules()), tp.PICKUP)
+    checked = tp.status_trips(spark, folder).select(tp.TRIP_ID, tp.BATCH_ID, tp.PICKUP, STATUS_COL)
+    return daily_accuracy(current_trips(checked, _deliveries(spark, folder)), tp.PICKUP)
 
 
 def review_verdict_vs_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,136 +72,140 @@ def review_verdict_vs_status(spark: SparkSession, folder: str) -> DataFrame:
     """
     reviews = tp.load(spark, folder, tp.REVIEWS)
     verdicts = latest_by(reviews, tp.TRIP_ID, ["reviewed_ts", "review_id"], ["verdict"])
-    reviewed = tp.trips(spark, folder).join(verdicts.select(tp.TRIP_ID), tp.TRIP_ID, "left_semi")
-    status = with_status(current_trips(reviewed, _deliveries(spark, folder)), tp.rules()).select(
-        tp.TRIP_ID, STATUS_COL)
+    reviewed = (tp.status_trips(spark, folder).select(tp.TRIP_ID, tp.BATCH_ID, STATUS_COL)
+                .join(verdicts.select(tp.TRIP_ID), tp.TRIP_ID, "left_semi"))
+    status = current_trips(reviewed, _deliveries(spark, folder)).select(tp.TRIP_ID, STATUS_COL)
     return (verdicts.join(status, tp.TRIP_ID, "left")
             .groupBy("verdict", STATUS_COL).agg(F.count(F.lit(1)).alias("trips")))
 
 
 # ---------------------------------------------------------------- incremental jobs
 
-def _pending(spark: SparkSession, ledger: DeliveryLedger, deliveries: DataFrame) -> DataFrame | None:
-    pending = ledger.pending(deliveries.select(tp.BATCH_ID, "file_name", "delivered_ts"))
-    return None if pending.isEmpty() else pending
+def _rows_of(trips: DataFrame, deliveries: DataFrame, batch_id: int) -> DataFrame:
+    """One delivery's trips with their ``delivered_ts``."""
+    chosen = F.col(tp.BATCH_ID) == F.lit(batch_id)
+    return (trips.where(chosen).join(deliveries.where(chosen).select(tp.BATCH_ID, "delivered_ts"), tp.BATCH_ID)
+            .select(*trips.columns, "delivered_ts"))
+
+
+def live_versions(spark: SparkSession, root: str, last: int) -> DataFrame:
+    """Stored trip versions that no committed run has replaced."""
+    versions = committed(storage.read(spark, f"{root}/versions"), last)
+    if not storage.exists(spark, f"{root}/replaced"):
+        return versions
+    stale = committed(storage.read(spark, f"{root}/replaced"), last).select(tp.TRIP_ID, F.col("stale_run").alias(RUN_COL))
+    return versions.join(stale, [tp.TRIP_ID, RUN_COL], "left_anti")
 
 
 def merge_current(spark: SparkSession, trips: DataFrame, deliveries: DataFrame, root: str) -> int:
-    """Merge every pending delivery into the current-trips table under ``root``.
+    """Merge every pending delivery into the current-trips table under ``root``; returns the last run.
 
-    Run ``k`` writes a complete new version ``current/version=k`` from the
-    previous committed version plus the pending rows; readers use the last
-    committed version.  Returns the last committed run.
+    A run adds the delivery's trips to ``versions`` and notes in ``replaced``
+    which stored version of a trip they supersede (or their own, if the stored
+    one was delivered later).  Only keys are compared and nothing stored is
+    rewritten.
     """
     ledger = DeliveryLedger(spark, f"{root}/_ledger")
     last = ledger.last_run()
-    pending = _pending(spark, ledger, deliveries)
-    if pending is None:
-        return last
-    run = last + 1
-    incoming = trips.join(pending.select(tp.BATCH_ID), tp.BATCH_ID, "left_semi").select(*trips.columns)
-    if last:
-        incoming = storage.read(spark, f"{root}/current/version={last}").select(*trips.columns).unionByName(incoming)
-    merged = current_trips(incoming, deliveries)
-    storage.overwrite(merged, f"{root}/current/version={run}")
-    ledger.commit(pending, run)
-    return run
+    while (delivery := ledger.next_pending(deliveries)) is not None:
+        rows = _rows_of(trips, deliveries, delivery.batch_id)
+        if rows.isEmpty():
+            ledger.commit(delivery, last)
+            continue
+        run = last + 1
+        write_run(rows.dropDuplicates([tp.TRIP_ID]), f"{root}/versions", run)
+        place = F.struct("delivered_ts", tp.BATCH_ID, RUN_COL)
+        added = storage.read(spark, f"{root}/versions").where(F.col(RUN_COL) == run).select(tp.TRIP_ID, place.alias("new"))
+        stored = live_versions(spark, root, last).select(tp.TRIP_ID, place.alias("old"))
+        write_run(added.join(stored, tp.TRIP_ID).select(tp.TRIP_ID, F.least("new", "old")[RUN_COL].alias("stale_run")),
+                  f"{root}/replaced", run)
+        ledger.commit(delivery, run)
+        last = run
+    return last
+
+
+def merged_trips(spark: SparkSession, trips: DataFrame, root: str, run: int) -> DataFrame:
+    """The current-trips table after ``run``; empty before the first."""
+    return live_versions(spark, root, run).select(*trips.columns) if run else trips.limit(0)
 
 
 def trips_latest_version(spark: SparkSession, folder: str) -> DataFrame:
     """Current-trips table after merging every delivery, keyed by trip_id."""
     root = fresh_folder(spark, "current_trips")
-    run = merge_current(spark, tp.trips(spark, folder), _deliveries(spark, folder), root)
-    return storage.read(spark, f"{root}/current/version={run}")
+    trips, deliveries = _recorded(spark, folder)
+    return merged_trips(spark, trips, root, merge_current(spark, trips, deliveries, root))
 
 
 def ingest_deliveries(spark: SparkSession, trips: DataFrame, deliveries: DataFrame, root: str,
                       first_per_file: bool = False) -> int:
-    """Append every pending delivery's rows to bronze, stamped with its delivery time.
+    """Append every pending delivery's rows to bronze, stamped with its delivery time; returns the last run.
 
-    Empty deliveries contribute no rows, and a run with no rows at all skips
-    the write.  With ``first_per_file`` only the first delivery of each file
-    name is loaded; re-deliveries are recorded as processed but add nothing.
+    A delivery without rows is recorded and writes nothing.  With
+    ``first_per_file`` so is one whose file name was processed before, in
+    whatever order the deliveries became known.
     """
     ledger = DeliveryLedger(spark, f"{root}/_ledger")
     last = ledger.last_run()
-    pending = _pending(spark, ledger, deliveries)
-    if pending is None:
-        return last
-    run = last + 1
-    loadable = pending
-    if first_per_file:
-        firsts = deliveries.groupBy("file_name").agg(
-            F.min(F.struct(F.col("delivered_ts"), F.col(tp.BATCH_ID))).alias("_first"))
-        loadable = pending.join(firsts, (pending["file_name"] == firsts["file_name"])
-                                & (pending[tp.BATCH_ID] == F.col("_first.batch_id")), "left_semi")
-    stamps = loadable.select(tp.BATCH_ID, F.col("delivered_ts").alias("ingestion_ts"))
-    rows = trips.join(stamps, tp.BATCH_ID, "inner").select(*trips.columns, "ingestion_ts")
-    if not rows.isEmpty():
-        write_run(rows, f"{root}/bronze", run)
-    ledger.commit(pending, run)
-    return run
+    while (delivery := ledger.next_pending(deliveries)) is not None:
+        rows = _rows_of(trips, deliveries, delivery.batch_id).withColumnRenamed("delivered_ts", "ingestion_ts")
+        if not (first_per_file and ledger.has_file(delivery.file_name)) and not rows.isEmpty():
+            last += 1
+            write_run(rows, f"{root}/bronze", last)
+        ledger.commit(delivery, last)
+    return last
 
 
 def _bronze(spark: SparkSession, root: str, run: int, trips: DataFrame) -> DataFrame:
     """Committed bronze rows; an empty table of the right shape before any load."""
-    if not storage.exists(spark, f"{root}/bronze"):
+    if not run:
         return storage.stamp(trips.limit(0))
     return committed(storage.read_evolving(spark, f"{root}/bronze"), run).select(*trips.columns, "ingestion_ts")
 
 
 def ingest_skip_empty(spark: SparkSession, folder: str) -> DataFrame:
-    """Bronze after ingesting every delivery as stamped with its delivery time."""
+    """Bronze after ingesting every delivery, stamped with its delivery time."""
     root = fresh_folder(spark, "bronze_runs")
-    trips = tp.trips(spark, folder)
-    run = ingest_deliveries(spark, trips, _deliveries(spark, folder), root)
-    return _bronze(spark, root, run, trips)
+    trips, deliveries = _recorded(spark, folder)
+    return _bronze(spark, root, ingest_deliveries(spark, trips, deliveries, root), trips)
 
 
 def bronze_ingest_once_per_file(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze after loading each delivered file name once, skipping re-deliveries."""
     root = fresh_folder(spark, "bronze_files")
-    trips = tp.trips(spark, folder)
-    run = ingest_deliveries(spark, trips, _deliveries(spark, folder), root, first_per_file=True)
-    return _bronze(spark, root, run, trips)
+    trips, deliveries = _recorded(spark, folder)
+    return _bronze(spark, root, ingest_deliveries(spark, trips, deliveries, root, first_per_file=True), trips)
 
 
 def upsert_master(spark: SparkSession, trips: DataFrame, deliveries: DataFrame, root: str) -> int:
-    """Insert pickup zones first seen on PASS rows of pending deliveries into the master.
+    """Insert pickup zones first seen on PASS rows of pending deliveries into the master; returns the last run.
 
     New keys start at the delivery time of their first PASS row; existing
     keys never change, and one AUTO_CREATE event is logged per inserted key.
     """
     ledger = DeliveryLedger(spark, f"{root}/_ledger")
     last = ledger.last_run()
-    pending = _pending(spark, ledger, deliveries)
-    if pending is None:
-        return last
-    run = last + 1
-    arrivals = pending.select(tp.BATCH_ID, "delivered_ts")
-    passed_rows = (with_status(trips.join(arrivals, tp.BATCH_ID, "inner"), tp.rules())
-                   .where(F.col(STATUS_COL) == F.lit(PASS)))
-    candidates = first_seen_master(passed_rows, tp.PU, "delivered_ts", tp.BATCH_ID)
-    if last:
-        existing = committed(storage.read(spark, f"{root}/location_master"), last)
-        candidates = new_master_rows(candidates, existing)
-    write_run(candidates, f"{root}/location_master", run)
-    inserted = committed(storage.read(spark, f"{root}/location_master"), run).where(F.col(RUN_COL) == run)
-    events = auto_create_events(inserted, as_of=F.col("effective_start_ts"))
-    write_run(events, f"{root}/steward_activity_log", run)
-    ledger.commit(pending, run)
-    return run
+    while (delivery := ledger.next_pending(deliveries)) is not None:
+        rows = with_status(_rows_of(trips, deliveries, delivery.batch_id), tp.rules())
+        keys = first_seen_master(rows.where(F.col(STATUS_COL) == F.lit(PASS)), tp.PU, "delivered_ts", tp.BATCH_ID)
+        if last:
+            keys = new_master_rows(keys, committed(storage.read(spark, f"{root}/location_master"), last))
+        last += 1
+        write_run(keys, f"{root}/location_master", last)
+        inserted = storage.read(spark, f"{root}/location_master").where(F.col(RUN_COL) == last)
+        write_run(auto_create_events(inserted, as_of=F.col("effective_start_ts")), f"{root}/steward_activity_log", last)
+        ledger.commit(delivery, last)
+    return last
 
 
 def master_incremental_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Location master maintained incrementally across all deliveries."""
     root = fresh_folder(spark, "master_upsert")
-    run = upsert_master(spark, tp.trips(spark, folder), _deliveries(spark, folder), root)
+    run = upsert_master(spark, *_recorded(spark, folder), root)
     return committed(storage.read(spark, f"{root}/location_master"), run).select(*MASTER_COLUMNS)
 
 
 def rebuild_accuracy_dates(spark: SparkSession, trips: DataFrame, deliveries: DataFrame, root: str) -> int:
-    """Append pending deliveries to bronze and rewrite only the accuracy dates they touch.
+    """Append pending deliveries to bronze and rewrite only the accuracy dates each touches; returns the last run.
 
     Each run also stores its PASS and FAIL counts per pickup date.  Accuracy
     is additive, so a touched date is recomputed from those small count
@@ -206,44 +215,71 @@ def rebuild_accuracy_dates(spark: SparkSession, trips: DataFrame, deliveries: Da
     """
     ledger = DeliveryLedger(spark, f"{root}/_ledger")
     last = ledger.last_run()
-    pending = _pending(spark, ledger, deliveries)
-    if pending is None:
-        return last
-    run = last + 1
-    stamps = pending.select(tp.BATCH_ID, F.col("delivered_ts").alias("ingestion_ts"))
-    rows = trips.join(stamps, tp.BATCH_ID, "inner").select(*trips.columns, "ingestion_ts")
-    write_run(rows, f"{root}/bronze", run)
-    added = committed(storage.read(spark, f"{root}/bronze"), run).where(F.col(RUN_COL) == run)
-    is_pass = F.col(STATUS_COL) == F.lit(PASS)
-    counts = (with_status(added, tp.rules())
-              .groupBy(wall_date(F.col(tp.PICKUP)).alias("pickup_date"))
-              .agg(F.count_if(is_pass).alias("pass_n"), F.count_if(~is_pass).alias("fail_n")))
-    write_run(counts, f"{root}/daily_counts", run)
-    all_counts = committed(storage.read(spark, f"{root}/daily_counts"), run)
-    touched = all_counts.where(F.col(RUN_COL) == run).select("pickup_date")
-    totals = (all_counts.join(touched, "pickup_date", "left_semi")
-              .groupBy(F.col("pickup_date").alias("date"))
-              .agg(F.sum("pass_n").alias("accurate_records"), F.sum("fail_n").alias("inaccurate_records"))
-              .where(F.col("accurate_records") > 0))
-    accuracy = totals.select(
-        "date", F.col("accurate_records").cast("bigint").alias("accurate_records"),
-        F.col("inaccurate_records").cast("bigint").alias("inaccurate_records"),
-        pct(F.col("accurate_records"), F.col("accurate_records") + F.col("inaccurate_records")).alias("accuracy_pct"),
-        F.lit(ACCURACY).alias("dimension"))
-    storage.overwrite(accuracy, f"{root}/quality_accuracy", partition_by=["date"], dynamic=True)
-    ledger.commit(pending, run)
-    return run
+    while (delivery := ledger.next_pending(deliveries)) is not None:
+        last += 1
+        write_run(_rows_of(trips, deliveries, delivery.batch_id).withColumnRenamed("delivered_ts", "ingestion_ts"),
+                  f"{root}/bronze", last)
+        added = storage.read(spark, f"{root}/bronze").where(F.col(RUN_COL) == last)
+        is_pass = F.col(STATUS_COL) == F.lit(PASS)
+        write_run(with_status(added, tp.rules())
+                  .groupBy(wall_date(F.col(tp.PICKUP)).alias("pickup_date"))
+                  .agg(F.count_if(is_pass).alias("pass_n"), F.count_if(~is_pass).alias("fail_n")),
+                  f"{root}/daily_counts", last)
+        counts = committed(storage.read(spark, f"{root}/daily_counts"), last)
+        touched = counts.where(F.col(RUN_COL) == last).select("pickup_date")
+        storage.overwrite(_accuracy_of_counts(counts.join(touched, "pickup_date", "left_semi")),
+                          f"{root}/quality_accuracy", partition_by=["date"], dynamic=True)
+        ledger.commit(delivery, last)
+    return last
+
+
+def _accuracy_of_counts(counts: DataFrame) -> DataFrame:
+    """Daily accuracy from (pickup_date, pass_n, fail_n) rows, for dates with a PASS row."""
+    passed_n, failed_n = F.col("accurate_records"), F.col("inaccurate_records")
+    return (counts.groupBy(F.col("pickup_date").alias("date"))
+            .agg(F.sum("pass_n").cast("bigint").alias("accurate_records"), F.sum("fail_n").cast("bigint").alias("inaccurate_records"))
+            .where(passed_n > 0)
+            .select("date", passed_n, failed_n, pct(passed_n, passed_n + failed_n).alias("accuracy_pct"),
+                    F.lit(ACCURACY).alias("dimension")))
 
 
 def date_partition_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """Date-partitioned daily accuracy kept current delivery by delivery."""
     root = fresh_folder(spark, "accuracy_dates")
-    rebuild_accuracy_dates(spark, tp.trips(spark, folder), _deliveries(spark, folder), root)
+    trips, deliveries = _recorded(spark, folder)
+    rebuild_accuracy_dates(spark, trips, deliveries, root)
+    if not storage.exists(spark, f"{root}/quality_accuracy"):
+        return daily_accuracy(with_status(trips.limit(0), tp.rules()), tp.PICKUP)
     return storage.read(spark, f"{root}/quality_accuracy").select(
         F.col("date").cast("date").alias("date"), "accurate_records", "inaccurate_records", "accuracy_pct",
         "dimension")
 
 
+def _billing_model(spark: SparkSession, folder: str):
+    """Model fitted on the current rows of reviewed trips and their latest verdicts."""
+    from tidemark.operators.billing_model import fit, trip_features
+
+    verdicts = latest_by(tp.load(spark, folder, tp.REVIEWS), tp.TRIP_ID, ["reviewed_ts", "review_id"], ["verdict"])
+    labels = verdicts.select(tp.TRIP_ID, (F.col("verdict") == F.lit("BILLING_ERROR")).cast("double").alias("label"))
+    reviewed = tp.trips(spark, folder).join(labels, tp.TRIP_ID, "left_semi")
+    path = f"{fresh_folder(spark, 'billing_model')}/labelled"
+    storage.overwrite(trip_features(current_trips(reviewed, _deliveries(spark, folder))).join(labels, tp.TRIP_ID), path)
+    return fit(storage.read(spark, path))
+
+
+def billing_error_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Error probability for every distinct trip, learned from auditors' latest verdicts."""
+    from tidemark.operators.billing_model import trip_features
+
+    current = current_trips(tp.trips(spark, folder), _deliveries(spark, folder))
+    return _billing_model(spark, folder).score(trip_features(current))
+
+
+def billing_error_model_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One row on how well the billing-error model ranks the reviewed trips held out from training."""
+    return _billing_model(spark, folder).report
+
+
 # Reference SQL (DuckDB) for the jobs above.
 _CURRENT = """
 cur AS (
@@ -295,25 +331,3 @@ SELECT PULocationID AS location_id, CAST(0.95 AS DOUBLE) AS confidence_score, 'A
        arg_min(delivered_ts, (delivered_ts, batch_id)) AS effective_start_ts
 FROM p GROUP BY PULocationID
 """
-
-
-def billing_error_model(spark: SparkSession, folder: str, report: dict | None = None) -> DataFrame:
-    """Error probability for every distinct trip, learned from auditors' latest verdicts.
-
-    The held-out area under the ROC curve and the split sizes are written to a
-    one-row report table next to the scores (and into ``report`` if given).
-    """
-    from tidemark.operators.billing_model import fit_and_score, trip_features
-
-    current = current_trips(tp.trips(spark, folder), _deliveries(spark, folder))
-    verdicts = latest_by(tp.load(spark, folder, tp.REVIEWS), tp.TRIP_ID, ["reviewed_ts", "review_id"], ["verdict"])
-    labels = verdicts.select(tp.TRIP_ID, (F.col("verdict") == F.lit("BILLING_ERROR")).cast("double").alias("label"))
-    root = fresh_folder(spark, "billing_model")
-    features_path = f"{root}/features"
-    storage.overwrite(trip_features(current), features_path)
-    result = fit_and_score(storage.read(spark, features_path), labels)
-    summary = {"held_out_auc": result.held_out_auc, "train_rows": result.train_rows, "test_rows": result.test_rows}
-    storage.overwrite(spark.createDataFrame([summary]), f"{root}/model_report")
-    if report is not None:
-        report.update(summary)
-    return result.scores

@@ -17,13 +17,6 @@ from tidemark.plans import trips as tp
 from tidemark.session import fresh_folder
 from tidemark.sources import storage
 
-TRIP_COLUMNS = (
-    "trip_id", "batch_id", "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count",
-    "trip_distance", "RatecodeID", "store_and_fwd_flag", "PULocationID", "DOLocationID", "payment_type",
-    "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge",
-    "total_amount", "congestion_surcharge", "airport_fee", "cbd_congestion_fee",
-)
-
 
 def ingest_stamp(spark: SparkSession, folder: str, as_of=tp.DEFAULT_AS_OF) -> DataFrame:
     """The raw batch with its own schema plus one ingestion time for the run."""
@@ -33,7 +26,9 @@ def ingest_stamp(spark: SparkSession, folder: str, as_of=tp.DEFAULT_AS_OF) -> Da
 def bronze_ingest(spark: SparkSession, folder: str, as_of=tp.DEFAULT_AS_OF) -> DataFrame:
     """Append the raw batch to an empty bronze table (skipped when empty), read it back."""
     path = f"{fresh_folder(spark, 'bronze')}/bronze_yellow_taxi"
-    storage.ingest(tp.trips(spark, folder), path, as_of)
+    rows = tp.trips(spark, folder)
+    if not storage.ingest(rows, path, as_of):
+        return storage.stamp(rows.limit(0), as_of)
     return storage.read_evolving(spark, path)
 
 

@@ -108,8 +108,8 @@ def zone_name_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def zone_entity_resolution(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge groups of zones that denote the same place, respecting steward rejections."""
-    latest = steward.latest_actions(tp.load(spark, folder, tp.ACTIONS)).where(
+    """Merge groups of zones that denote the same place, respecting steward merges and rejections."""
+    latest = steward.latest_decisions(tp.load(spark, folder, tp.ACTIONS)).where(
         F.col("entity_name") == F.lit("location_master"))
     return zones.resolve(tp.load(spark, folder, tp.ZONES), latest)
 
@@ -126,13 +126,13 @@ LIFECYCLE_EFFECTS = {
 def master_lifecycle_from_actions(spark: SparkSession, folder: str, as_of=tp.DEFAULT_AS_OF) -> DataFrame:
     """Master rows after applying each record's latest steward decision.
 
-    The master is built from PASS trips; each key takes the latest action on
-    its record.  A decision sets state and confidence as in
-    ``LIFECYCLE_EFFECTS``; AUTO_CREATE, unknown actions and untouched keys
-    keep the built values.  The decision also dates the row when it is newer.
+    The master is built from PASS trips; each key takes the latest decision on
+    its record, which sets state and confidence as in ``LIFECYCLE_EFFECTS``.
+    AUTO_CREATE and unknown actions are no decisions, and keys without one keep
+    the built values.  The decision also dates the row when it is newer.
     """
     master = pass_trip_master(spark, folder, as_of)
-    latest = steward.latest_actions(tp.load(spark, folder, tp.ACTIONS)).where(
+    latest = steward.latest_decisions(tp.load(spark, folder, tp.ACTIONS)).where(
         F.col("entity_name") == F.lit("location_master"))
     joined = master.join(latest, key_text(master["location_id"]) == latest["record_key"], "left")
     state = F.col("lifecycle_state")

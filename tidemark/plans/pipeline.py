@@ -76,14 +76,14 @@ def _fresh_database() -> str:
 def trip_quality_batch_run(spark: SparkSession, folder: str, as_of=tp.DEFAULT_AS_OF) -> DataFrame:
     """Run the batch job on the raw trips; row count of each table read by name."""
     database = _fresh_database()
-    run_pipeline(spark, tp.trips(spark, folder), fresh_folder(spark, "pipeline"), as_of, database)
-    return catalog.row_counts(spark, [f"{database}.{name}" for name in TABLES])
+    written = run_pipeline(spark, tp.trips(spark, folder), fresh_folder(spark, "pipeline"), as_of, database)
+    return catalog.row_counts(spark, [f"{database}.{name}" for name in written or ()])
 
 
 def catalog_publish(spark: SparkSession, folder: str, as_of=tp.DEFAULT_AS_OF) -> DataFrame:
     """Publish a finished run's nine tables twice; row counts read by name."""
     database = _fresh_database()
-    paths = run_pipeline(spark, tp.trips(spark, folder), fresh_folder(spark, "pipeline"), as_of)
+    paths = run_pipeline(spark, tp.trips(spark, folder), fresh_folder(spark, "pipeline"), as_of) or {}
     catalog.publish(spark, database, paths)
     names = catalog.publish(spark, database, paths)
     return catalog.row_counts(spark, names)
@@ -130,6 +130,8 @@ def reconcile(spark: SparkSession, paths: dict[str, str], fmt: str = storage.DEF
 def run_reconciliation(spark: SparkSession, folder: str, as_of=tp.DEFAULT_AS_OF) -> DataFrame:
     """Run the batch job into an empty root and reconcile its tables' row counts."""
     paths = run_pipeline(spark, tp.trips(spark, folder), fresh_folder(spark, "pipeline"), as_of)
+    if paths is None:
+        return spark.createDataFrame([], "check_name string, left_count bigint, right_count bigint, ok boolean")
     return reconcile(spark, paths)
 
 

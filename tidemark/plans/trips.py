@@ -56,13 +56,6 @@ def status_trips(spark: SparkSession, folder: str) -> DataFrame:
     return with_status(trips(spark, folder), rules())
 
 
-def delivery_order(batches: DataFrame) -> DataFrame:
-    """Deliveries with their arrival order key (delivered_ts, then batch_id)."""
-    return batches.select(
-        "*", F.struct(F.col("delivered_ts").alias("ts"), F.col(BATCH_ID).alias("id")).alias("_order")
-    )
-
-
 def validated_trips_sql(source: str = "taxi_trips") -> str:
     """DuckDB statement of the seven trip rules: every row of ``source`` with
     its ordered reasons and its status.  Reports' reference SQL builds on it."""

@@ -10,6 +10,7 @@ registered in its place.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -40,15 +41,19 @@ def build_session(master: str = "local[*]", app_name: str = "tidemark",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` from the session.  If it is unset, a
-    private temporary folder is created and registered, which is only
-    suitable for single-machine runs such as tests.
+    Reads ``spark.checkpoint.dir`` from the session.  If it is unset on a
+    single machine, a private temporary folder is created and registered.  On a
+    cluster that folder would be a different one for every executor, so there
+    the setting is required.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
     context = _context(spark)
     if not root and context is not None:
         root = context.getCheckpointDir()
     if not root:
+        master = context.master if context is not None else spark.conf.get("spark.master", "local")
+        if not re.match(r"local(\[|$)", master):
+            raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="tidemark-")
         spark.conf.set(CHECKPOINT_KEY, root)
     if context is not None and not context.getCheckpointDir():

@@ -1,9 +1,9 @@
 """A durable ledger of processed deliveries, for restartable incremental jobs.
 
-An incremental job works in numbered runs.  Run ``k`` takes every delivery
-not yet in the ledger, writes its outputs into partitions tagged
-``load_run = k`` (replacing whatever an earlier, interrupted attempt at run
-``k`` left there), and only then appends the run's deliveries to the ledger.
+An incremental job works in numbered runs, one delivery each.  Run ``k`` takes
+the earliest delivery not yet in the ledger, writes its outputs into the folder
+``load_run=k`` of each table (replacing whatever an interrupted attempt at run
+``k`` left there), and only then appends the delivery to the ledger.
 
 A stop at any point is therefore harmless: outputs of an uncommitted run
 are invisible to ``committed`` readers and are replaced by the retry, and a
@@ -12,18 +12,13 @@ rerun after a finished job finds nothing pending and writes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from tidemark.sources import storage
 
 RUN_COL = "load_run"
-
-LEDGER_SCHEMA = StructType([
-    StructField("batch_id", LongType(), False),
-    StructField(RUN_COL, LongType(), False),
-])
+LEDGER_SCHEMA = f"batch_id long, file_name string, {RUN_COL} long"
 
 
 class DeliveryLedger:
@@ -34,10 +29,10 @@ class DeliveryLedger:
         self.path = path
 
     def entries(self) -> DataFrame:
-        """(batch_id, load_run) of every committed delivery; empty before the first run."""
+        """(batch_id, file_name, load_run) of every committed delivery; empty before the first run."""
         if not storage.exists(self.spark, self.path):
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
-        return storage.read(self.spark, self.path, merge_schema=False)
+        return storage.read(self.spark, self.path)
 
     def last_run(self) -> int:
         """Number of the last committed run, 0 before the first.
@@ -45,17 +40,26 @@ class DeliveryLedger:
         The ledger holds one row per delivery, so this aggregate reads a
         table that grows with deliveries, not with rows.
         """
-        value = self.entries().agg(F.max(RUN_COL)).first()[0]
-        return int(value or 0)
+        return int(self.entries().agg(F.max(RUN_COL)).first()[0] or 0)
+
+    def next_pending(self, deliveries: DataFrame) -> Row | None:
+        """The earliest delivery (by time, then id) not yet committed."""
+        return (deliveries.select("batch_id", "file_name", "delivered_ts")
+                .join(self.entries().select("batch_id"), "batch_id", "left_anti")
+                .orderBy("delivered_ts", "batch_id").first())
 
-    def pending(self, deliveries: DataFrame, key: str = "batch_id") -> DataFrame:
-        """Deliveries not yet committed."""
-        return deliveries.join(self.entries().select(F.col("batch_id").alias(key)), key, "left_anti")
+    def has_file(self, file_name: str) -> bool:
+        """Whether a delivery of this file name was processed."""
+        return not self.entries().where(F.col("file_name") == F.lit(file_name)).isEmpty()
 
-    def commit(self, deliveries: DataFrame, run: int) -> None:
-        """Record the run's deliveries; this is the run's commit point."""
-        rows = deliveries.select(F.col("batch_id").cast("long"), F.lit(run).cast("long").alias(RUN_COL))
-        storage.append(rows, self.path)
+    def commit(self, delivery: Row, run: int) -> None:
+        """Record the delivery; this is the run's commit point.
+
+        A delivery that adds nothing is recorded under the last run, so the
+        next one that does gets a fresh number.
+        """
+        row = self.spark.createDataFrame([(delivery.batch_id, delivery.file_name, run)], LEDGER_SCHEMA)
+        row.coalesce(1).write.mode("append").parquet(self.path)
 
 
 def committed(df: DataFrame, last_run: int) -> DataFrame:
@@ -63,7 +67,6 @@ def committed(df: DataFrame, last_run: int) -> DataFrame:
     return df.where(F.col(RUN_COL) <= F.lit(last_run))
 
 
-def write_run(df: DataFrame, path: str, run: int, partition_by: list[str] | None = None) -> None:
-    """Write one run's rows, replacing only that run's partitions (idempotent retry)."""
-    tagged = df.withColumn(RUN_COL, F.lit(run).cast("long"))
-    storage.overwrite(tagged, path, partition_by=[RUN_COL] + list(partition_by or []), dynamic=True)
+def write_run(df: DataFrame, path: str, run: int) -> None:
+    """Write one run's rows, replacing only what that run wrote before, even by no rows at all."""
+    storage.overwrite(df, f"{path}/{RUN_COL}={run}")

@@ -50,29 +50,32 @@ def exists(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> bool:
 
 
 def align_to(df: DataFrame, schema: StructType | None) -> DataFrame:
-    """Cast columns that the stored table already has to the stored type.
+    """Give columns that the stored table already has their stored spelling and type.
 
-    Under ANSI mode a value that does not fit raises, which rejects the
-    batch instead of silently changing the table's type.  New columns are
-    kept as they are, after the stored ones.
+    Names are matched without regard to case, as Spark reads them.  Under ANSI
+    mode a value that does not fit raises, which rejects the batch instead of
+    silently changing the table's type.  New columns are kept as they are.
     """
     if schema is None:
         return df
-    stored = {f.name: f.dataType for f in schema.fields}
+    stored = {f.name.lower(): f for f in schema.fields}
     cols = []
-    for field in df.schema.fields:
-        target = stored.get(field.name)
-        if target is not None and target != field.dataType:
-            cols.append(F.col(field.name).cast(target).alias(field.name))
-        else:
-            cols.append(F.col(field.name))
+    for name in df.columns:
+        known = stored.get(name.lower())
+        column = F.col(f"`{name}`")
+        cols.append(column if known is None else column.cast(known.dataType).alias(known.name))
     return df.select(*cols)
 
 
 def append(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, partition_by: list[str] | None = None) -> None:
-    """Append every row, duplicates included; new columns are accepted."""
+    """Append every row, duplicates included; new columns are accepted.
+
+    Types are compared with the union of all files' columns, since a column
+    that an earlier append added is missing from older files.
+    """
     spark = df.sparkSession
-    aligned = align_to(df, stored_schema(spark, path, fmt))
+    known = read_evolving(spark, path, fmt).schema if exists(spark, path, fmt) else None
+    aligned = align_to(df, known)
     writer = aligned.write.format(fmt).mode("append")
     if fmt != "parquet":
         writer = writer.option("mergeSchema", "true")
