@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -104,3 +105,27 @@ def test_ingest_skips_empty_batch(spark, workdir):
     assert storage.ingest(edge_trips(spark), path, EDGE_AS_OF) is True
     stamps = storage.read(spark, path).select("ingestion_ts").distinct().collect()
     assert len(stamps) == 1
+
+
+def test_conflicting_type_of_an_added_column_is_cast_or_rejected(spark, workdir):
+    path = os.path.join(workdir, "bronze")
+    raw = edge_trips(spark)
+    storage.append(raw, path)
+    storage.append(raw.withColumn("tip_amount", F.lit(1.5)), path)
+    storage.append(raw.withColumn("TIP_AMOUNT", F.lit("2.5")), path)
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        storage.append(raw.withColumn("tip_amount", F.lit("none")), path)
+    back = storage.read_evolving(spark, path)
+    assert back.agg(F.sum("tip_amount")).first()[0] == 17 * 4.0
+
+
+def test_publishing_leaves_other_tables_and_views_alone(spark, workdir):
+    for name in ("ours", "theirs"):
+        storage.overwrite(spark.range(3).withColumnRenamed("id", name), os.path.join(workdir, name))
+    spark.sql(f"CREATE DATABASE taken LOCATION '{workdir}/taken'")
+    spark.sql("CREATE TABLE taken.managed USING parquet AS SELECT 1 AS x")
+    spark.sql("CREATE VIEW taken.shown AS SELECT 1 AS x")
+    spark.sql(f"CREATE TABLE taken.elsewhere USING parquet LOCATION '{workdir}/theirs'")
+    names = ("managed", "shown", "elsewhere", "free")
+    assert catalog.publish(spark, "taken", {name: f"{workdir}/ours" for name in names}) == ["taken.free"]
+    assert [spark.table(f"taken.{name}").columns for name in names] == [["x"], ["x"], ["theirs"], ["ours"]]
