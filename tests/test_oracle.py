@@ -4,7 +4,9 @@ import pytest
 
 from oracle import differences, duckdb_over
 from tidemark.plans import daily_quality as dq
+from tidemark.plans import decisions as dc
 from tidemark.plans import deliveries as dl
+from tidemark.plans import feed_changes as fc
 from tidemark.plans import loads as ld
 from tidemark.plans import master_data as md
 from tidemark.plans import pipeline as pl
@@ -64,6 +66,10 @@ CASES = [
     (dl.bronze_ingest_once_per_file, dl.FIRST_DELIVERY_PER_FILE_SQL),
     (dl.master_incremental_upsert, dl.INCREMENTAL_MASTER_SQL),
     (dl.date_partition_rebuild, dq.DAILY_ACCURACY_SQL),
+    (fc.delivery_change_feed, fc.CHANGE_FEED_SQL),
+    (fc.delivery_withdrawal, fc.WITHDRAWN_TRIPS_SQL),
+    (dc.quarantine_resolution, dc.QUARANTINE_RESOLUTION_SQL),
+    (dc.location_master_history, dc.MASTER_HISTORY_SQL),
     (pl.trip_quality_batch_run, pl.RUN_TABLE_COUNTS_SQL),
     (pl.catalog_publish, pl.RUN_TABLE_COUNTS_SQL),
     (pl.run_reconciliation, pl.RECONCILIATION_SQL),
