@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.functions.columns import instant
+from tidemark.session import fresh_folder
 
 DEFAULT_FORMAT = "parquet"
 
@@ -120,3 +121,14 @@ def ingest(df: DataFrame, path: str, as_of=None, fmt: str = DEFAULT_FORMAT) -> b
         return False
     append(stamp(df, as_of), path, fmt)
     return True
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a fresh folder in the shared checkpoint location and read it back.
+
+    Cuts the lineage, so a lost executor costs a re-read rather than a
+    recomputation, and a result used twice is computed once.
+    """
+    path = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
