@@ -9,7 +9,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.texts import stored, word_count
+from tidemark.llm.texts import word_count
+from tidemark.sources.storage import stored
 
 WEIGHTS = (5, 2, 1)
 TOTAL_SHARE = 1.5

@@ -30,7 +30,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.texts import ARROW_TYPES, covered, map_rows, spaced_words, stored, window_hashes
+from tidemark.llm.texts import ARROW_TYPES, covered, map_rows, spaced_words, window_hashes
+from tidemark.sources.storage import stored
 
 WINDOW_WORDS = 35
 PHRASE_WORDS = 8

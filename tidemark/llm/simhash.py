@@ -18,8 +18,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.components import connected_components
-from tidemark.llm.texts import map_rows, stored
+from tidemark.llm.texts import map_rows
+from tidemark.operators.components import connected_components
+from tidemark.sources.storage import stored
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2

@@ -19,8 +19,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.texts import map_rows, stored
+from tidemark.llm.texts import map_rows
 from tidemark.llm.url_filter import url_parts
+from tidemark.sources.storage import stored
 
 #: A class is valid if it covers this share of a host's pages, and at least so many of them.
 MIN_SHARE = 0.5

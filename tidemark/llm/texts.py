@@ -1,4 +1,4 @@
-"""Helpers shared by the text operators: word rules, Arrow mapping and stored intermediate tables."""
+"""Helpers shared by the text operators: word rules, Arrow mapping and window hashes."""
 
 from __future__ import annotations
 
@@ -6,11 +6,9 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.session import fresh_folder
-
 #: A word is a run of anything but ASCII white space; ``bytes.split()`` follows the same rule.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -60,18 +58,6 @@ def map_rows(df: DataFrame, keep: dict[str, str], inputs: list[Column],
     return narrow.mapInArrow(run, schema)
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to a fresh folder in the shared checkpoint location and read it back.
-
-    Cuts the lineage, so a lost executor costs a re-read rather than a
-    recomputation, and a result used twice is computed once.
-    """
-    spark: SparkSession = df.sparkSession
-    path = fresh_folder(spark, purpose)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def spaced_words(text: str | None) -> bytes:
     """The words of a text as UTF-8, joined by one space."""
     return b" ".join((text or "").encode("utf-8", "surrogatepass").split())
