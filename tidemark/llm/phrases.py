@@ -37,6 +37,8 @@ WINDOW_WORDS = 35
 PHRASE_WORDS = 8
 #: Text bytes of the documents that share one automaton.
 SHARD_BYTES = 4_000_000
+#: Shards per task. The session's number of shuffle partitions is the least number of tasks.
+TASK_SHARDS = 8
 _NONE = np.uint64(2**64 - 1)
 
 
@@ -116,8 +118,10 @@ def remove_recurring(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     shards = int(size // SHARD_BYTES) + 1
+    tasks = max(shards // TASK_SHARDS, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     dealt = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("row"))
              .withColumn("shard", F.pmod("row", F.lit(shards)).cast("long")))
+    by_shard = lambda table: table.repartition(tasks, "shard").groupBy("shard")
     named = map_rows(dealt, {"shard": "shard"}, [F.col("text")], {"phrases": "array<long>"},
                      lambda text: [(named_phrases(spaced_words(text), window, phrase)[0],)])
     once = stored(named.select("shard", F.explode("phrases").alias("value")).groupBy("value")
@@ -132,7 +136,7 @@ def remove_recurring(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                          pa.array(first.astype(np.int64)), pa.array(hashes.view(np.int64))],
                         names=["shard", "row", "first", "hash"])
 
-    windows = (once.groupBy("shard").cogroup(dealt.groupBy("shard"))
+    windows = (by_shard(once).cogroup(by_shard(dealt))
                .applyInArrow(locate, "shard long, row long, first long, hash long"))
     lone = (windows.groupBy("hash").agg(F.count("*").alias("n"), *[F.min(c).alias(c) for c in ("shard", "row", "first")])
             .where("n = 1").select("shard", "row", F.col("first").alias("value")))
@@ -156,7 +160,7 @@ def remove_recurring(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         return pa.table([texts["id"], *[pa.array(c, t) for c, t in zip(columns, types)]],
                         names=[id_col, "n_words", "n_removed", "kept_sha256", "kept_text"])
 
-    result = (once.unionByName(lone).groupBy("shard").cogroup(dealt.groupBy("shard"))
+    result = (by_shard(once.unionByName(lone)).cogroup(by_shard(dealt))
               .applyInArrow(cut, f"`{id_col}` {dealt.schema['id'].dataType.simpleString()}, n_words long, n_removed long, "
                                  "kept_sha256 string, kept_text string"))
     return result if with_text else result.drop("kept_text")
