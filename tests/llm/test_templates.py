@@ -23,6 +23,21 @@ def test_unmarked_pages_use_the_host_template(spark):
     assert found == [f"Story {i} begins. It ends {i}." for i in range(12)]
 
 
+def test_class_names_alone_do_not_decide(spark):
+    page = ("<body><div class=top>Home News</div><h1 class='entry-title'>Title {0}</h1><div class='post-meta'>Day {0}</div>"
+            "<div><p>Story {0} begins.<p>It ends {0}.</div><div class='content-teaser'>Next {0}</div>")
+    found = texts(spark, [(f"http://e.org/{i}", page.format(i)) for i in range(12)] + [("http://f.org/1", page.format(1))])
+    assert found[:12] == [f"Title {i} Day {i} Story {i} begins. It ends {i}. Next {i}" for i in range(12)]
+    assert found[12] == "Home News Title 1 Day 1 Story 1 begins. It ends 1. Next 1"
+
+
+def test_roles_decide_and_hinted_copies_stay(spark):
+    role = "<div>Home</div><div role='main'><header>Title</header>Body</div>"
+    copy = "<div class=top>Home</div><div class='post'><header>Title</header><p>Same words</div>"
+    found = texts(spark, [("http://g.org/1", role)] + [(f"http://h.org/{i}", copy) for i in range(12)])
+    assert found == ["Title Body"] + ["Title Same words"] * 12
+
+
 def test_copies_of_an_article_stay_whole(spark):
     page = "<nav>m</nav><article><p>Same words</p></article>"
     assert texts(spark, [(f"http://c.org/{i}", page) for i in range(12)]) == ["Same words"] * 12

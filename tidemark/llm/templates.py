@@ -40,7 +40,10 @@ SKIPPED_WORDS = re.compile(
     r"(?i)(?:^|[\s_-])(nav|navbar|navigation|menu|footer|sidebar|side-bar|aside|complementary|banner|masthead|contentinfo|"
     r"ad|ads|advert|adverts|advertisement|sponsor|sponsored|promo|cookie|cookies|consent|notice|notices|alert|popup|modal|"
     r"newsletter|subscribe|share|sharing|social|breadcrumb|breadcrumbs|comment|comments|disqus|related|search|login)(?=$|[\s_-])")
-MAIN_WORDS = re.compile(r"(?i)(?:^|[\s_-])(article|articlebody|main|content|post|entry|story)(?=$|[\s_-]|body)")
+#: Roles that mark the main text as <article> and <main> do.
+MAIN_ROLES = frozenset(("article", "main"))
+#: Words in class, id or role that hint at the main text, but also name small parts of it such as its title.
+HINT_WORDS = re.compile(r"(?i)(?:^|[\s_-])(article|articlebody|main|content|post|entry|story)(?=$|[\s_-]|body)")
 #: Elements that an opening tag closes if they are still open, innermost first.
 CLOSED_BY = {"p": {"p"}, "li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
              "option": {"option"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
@@ -49,19 +52,21 @@ ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset foo
 
 
 class Open(NamedTuple):
-    """An open element: its tag, the hash of its path, and whether it lies in skipped or main content."""
+    """An open element: its tag, the hash of its path, and whether it lies in skipped, main or hinted content."""
 
     tag: str
     path: int
     skipped: bool
     main: bool
+    hinted: bool
 
 
 class Slot(NamedTuple):
-    """A text block: the path of its element, whether it lies in main content, and its words."""
+    """A text block: the path of its element, whether it lies in main or hinted content, and its words."""
 
     path: int
     main: bool
+    hinted: bool
     text: str
 
 
@@ -70,7 +75,7 @@ class Page(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.stack = [Open("", 0, False, False)]
+        self.stack = [Open("", 0, False, False, False)]
         self.elements: Counter = Counter()
         self.slots: list[Slot] = []
         self.parts: list[str] = []
@@ -83,7 +88,7 @@ class Page(HTMLParser):
         self.parts = []
         if text:
             at = self.stack[-1]
-            self.slots.append(Slot(at.path, at.main, text))
+            self.slots.append(Slot(at.path, at.main, at.hinted, text))
 
     def handle_starttag(self, tag, attrs):
         if tag in INLINE:
@@ -98,11 +103,13 @@ class Page(HTMLParser):
             self.stack.pop()
         above = self.stack[-1]
         marks = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role", "itemprop"))
-        page_header = tag == "header" and not above.main
+        roles = " ".join(value or "" for name, value in attrs if name == "role").lower().split()
+        page_header = tag == "header" and not (above.main or above.hinted)
         path = above.path if tag == "p" else xxhash.xxh64_intdigest(f"{above.path}/{tag} {marks}") >> 1
         skipped = above.skipped or tag in SKIPPED or page_header or bool(marks and SKIPPED_WORDS.search(marks))
-        main = above.main or tag in ("article", "main") or bool(marks and MAIN_WORDS.search(marks))
-        self.stack.append(Open(tag, path, skipped, main))
+        main = above.main or tag in ("article", "main") or not MAIN_ROLES.isdisjoint(roles)
+        hinted = above.hinted or tag not in ("html", "body") and bool(marks and HINT_WORDS.search(marks))
+        self.stack.append(Open(tag, path, skipped, main, hinted))
         self.elements[path] += 1
 
     def handle_endtag(self, tag):
@@ -132,12 +139,15 @@ def page_elements(html: str | None):
 def main_text(html: str | None, fixed: set[int]) -> str:
     """Text of a page's slots in page order, without those in ``fixed``.
 
-    Where a page marks its article, only that counts, and all of it.
+    Where a page marks its article by element or role, only that counts, and all
+    of it.  Hints in class names decide only if nothing else is left, as on
+    hosts whose pages are all copies.
     """
     slots = Page(html or "").slots
     if any(slot.main for slot in slots):
         return " ".join(slot.text for slot in slots if slot.main)
-    return " ".join(slot.text for slot in slots if slot.path not in fixed)
+    varying = [slot.text for slot in slots if slot.path not in fixed]
+    return " ".join(varying or [slot.text for slot in slots if slot.hinted])
 
 
 def host_templates(pages: DataFrame, min_share: float = MIN_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
