@@ -38,6 +38,13 @@ def test_roles_decide_and_hinted_copies_stay(spark):
     assert found == ["Title Body"] + ["Title Same words"] * 12
 
 
+def test_only_whole_class_names_skip_and_never_a_page_or_article(spark):
+    pages = ["<body class='single-post no-sidebar'><p>One</p><div class='site-footer'>Us</div><div id=comments>Hi</div>",
+             "<body class='search'><article class='post tag-social-media related'>Two</article>",
+             "<div class='layout no-sidebar'>Three<div class='wide sidebar'>Links</div></div>"]
+    assert texts(spark, [(f"http://i{i}.org/", page) for i, page in enumerate(pages)]) == ["One", "Two", "Three"]
+
+
 def test_copies_of_an_article_stay_whole(spark):
     page = "<nav>m</nav><article><p>Same words</p></article>"
     assert texts(spark, [(f"http://c.org/{i}", page) for i in range(12)]) == ["Same words"] * 12

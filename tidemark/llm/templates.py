@@ -35,11 +35,17 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 #: Elements without main text, whatever they hold.
 SKIPPED = frozenset("nav footer aside form script style noscript template iframe svg canvas select button head dialog "
                     "menu object textarea title".split())
-#: Words in class, id or role that mark the same.
-SKIPPED_WORDS = re.compile(
-    r"(?i)(?:^|[\s_-])(nav|navbar|navigation|menu|footer|sidebar|side-bar|aside|complementary|banner|masthead|contentinfo|"
-    r"ad|ads|advert|adverts|advertisement|sponsor|sponsored|promo|cookie|cookies|consent|notice|notices|alert|popup|modal|"
-    r"newsletter|subscribe|share|sharing|social|breadcrumb|breadcrumbs|comment|comments|disqus|related|search|login)(?=$|[\s_-])")
+#: Whole names in class, id or role that mark the same, without hyphens and underscores.
+SKIPPED_NAMES = frozenset(
+    "nav navbar navigation menu footer sidebar aside complementary banner masthead contentinfo ad ads advert adverts "
+    "advertisement sponsor sponsored promo cookie cookies consent notice notices alert popup modal newsletter subscribe "
+    "share sharing social breadcrumb breadcrumbs comment comments disqus related search login "
+    "mainnav sitenav topnav navmenu mainmenu mainnavigation sitenavigation navigationmenu sitefooter pagefooter "
+    "adbanner adslot adunit cookienotice cookiebanner cookiebar cookieconsent newslettersignup sharebuttons sharelinks "
+    "socialshare sociallinks socialicons commentlist commentsarea commentform relatedposts relatedarticles searchform "
+    "loginform".split())
+#: Elements that hold a page or its article: their names describe the page, so they are never skipped for them.
+HOLDERS = frozenset("html body main article".split())
 #: Roles that mark the main text as <article> and <main> do.
 MAIN_ROLES = frozenset(("article", "main"))
 #: Words in class, id or role that hint at the main text, but also name small parts of it such as its title.
@@ -70,6 +76,11 @@ class Slot(NamedTuple):
     text: str
 
 
+def _names_skipped(marks: str) -> bool:
+    """Whether one of the names in ``marks`` is that of an element without main text."""
+    return bool(marks) and not SKIPPED_NAMES.isdisjoint(marks.lower().replace("-", "").replace("_", "").split())
+
+
 class Page(HTMLParser):
     """Reads a page, however broken, into element counts and text blocks."""
 
@@ -106,7 +117,7 @@ class Page(HTMLParser):
         roles = " ".join(value or "" for name, value in attrs if name == "role").lower().split()
         page_header = tag == "header" and not (above.main or above.hinted)
         path = above.path if tag == "p" else xxhash.xxh64_intdigest(f"{above.path}/{tag} {marks}") >> 1
-        skipped = above.skipped or tag in SKIPPED or page_header or bool(marks and SKIPPED_WORDS.search(marks))
+        skipped = above.skipped or tag in SKIPPED or page_header or tag not in HOLDERS and _names_skipped(marks)
         main = above.main or tag in ("article", "main") or not MAIN_ROLES.isdisjoint(roles)
         hinted = above.hinted or tag not in ("html", "body") and bool(marks and HINT_WORDS.search(marks))
         self.stack.append(Open(tag, path, skipped, main, hinted))
