@@ -44,6 +44,18 @@ def test_keeps_prose_and_rejects_extremes(spark):
     assert verdicts == {0: True, 1: True, 2: False, 3: False, 4: False, 5: False}
 
 
+def test_random_words_are_found_in_short_and_mixed_texts(spark):
+    # Random words made up for the test, alone and as every second part of a text.
+    rng = random.Random(6)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    noise = lambda size: " ".join("".join(rng.choices(letters, k=rng.randint(2, 10))) for _ in range(size))[:size]
+    short = [noise(size) for size in (300, 374, 449, 500, 699, 999)]
+    mixed = [" ".join(prose(i, 400)[:size] + " " + noise(size) for i in range(parts)) for size, parts in ((1500, 1), (2000, 2), (1100, 3))]
+    plain = [prose(i, 400)[:size] for i, size in enumerate((300, 374, 449, 500, 699, 999, 2100))]
+    kept = {r.doc_id for r in quality.quality_signals(documents(spark, short + mixed + plain)).where("kept").collect()}
+    assert kept == set(range(9, 16))
+
+
 def test_filter_agrees_with_signals_and_keeps_columns(spark):
     docs = documents(spark, ODD + [prose(9, 300)]).selectExpr("*", "1 as kept", "'x' as n_words")
     kept = quality.keep_good(docs)

@@ -18,8 +18,12 @@ from pyspark.sql import functions as F
 from tidemark.llm.texts import covered, map_rows, window_hashes
 
 #: (bytes from, lowest ratio, highest ratio): allowed original / compressed size by text length.
-BANDS = ((0, 0.0, 3.0), (500, 1.2, 3.2), (1000, 1.35, 3.6), (2000, 1.45, 4.5), (5000, 1.5, 6.0), (20000, 1.5, 8.0))
-CHUNK_BYTES = 4096
+#: The lowest ratios lie between those of prose and of random words; under 200 bytes the two overlap.
+BANDS = ((0, 0.0, 3.0), (200, 1.13, 3.0), (300, 1.2, 3.0), (375, 1.25, 3.0), (450, 1.3, 3.0), (500, 1.3, 3.2), (700, 1.42, 3.2),
+         (1000, 1.5, 3.6), (2000, 1.5, 4.5), (5000, 1.5, 6.0), (20000, 1.5, 8.0))
+CHUNK_BYTES = 1024
+#: Lowest and highest ratio of a chunk.
+CHUNK_BAND = (1.5, 3.6)
 #: Chunks outside their band may make up this share of a text.
 BAD_CHUNK_SHARE = 0.34
 LEVEL = 3
@@ -37,7 +41,7 @@ def in_band(size: int, ratio: float, bands=BANDS) -> bool:
 
 
 def compression_verdict(data: bytes, compressor: zstandard.ZstdCompressor, bands=BANDS,
-                        chunk_bytes: int = CHUNK_BYTES) -> tuple[float, float, bool]:
+                        chunk_bytes: int = CHUNK_BYTES, chunk_band=CHUNK_BAND) -> tuple[float, float, bool]:
     """(ratio of the whole text, share of chunks outside their band, accepted).
 
     Only full chunks count, so a short tail cannot decide.  An empty text has
@@ -47,8 +51,8 @@ def compression_verdict(data: bytes, compressor: zstandard.ZstdCompressor, bands
         return 0.0, 0.0, True
     ratio = len(data) / len(compressor.compress(data))
     chunks = range(0, len(data) - chunk_bytes + 1, chunk_bytes) if len(data) >= 2 * chunk_bytes else ()
-    bad = sum(not in_band(chunk_bytes, chunk_bytes / len(compressor.compress(data[i:i + chunk_bytes])), bands)
-              for i in chunks)
+    low, high = chunk_band
+    bad = sum(not low <= chunk_bytes / len(compressor.compress(data[i:i + chunk_bytes])) <= high for i in chunks)
     share = bad / len(chunks) if chunks else 0.0
     return ratio, share, in_band(len(data), ratio, bands) and share <= BAD_CHUNK_SHARE
 
