@@ -55,6 +55,16 @@ def test_checks_and_context(spark):
     assert [[s[0] for s in row] for row in spans(spark, texts)] == [["iban"], [], ["national"], [], ["local_phone"], []]
 
 
+def test_accounts_end_by_country_and_context_follows(spark):
+    # Invented texts around published example numbers.
+    texts = ["IBAN DE89370400440532013000 BIC COBADEFFXXX", "DE89 3704 0044 0532 0130 00 2024 GB82WEST12345698765432 EUR",
+             "123-45-6789 is my SSN", "202-555-0143 (mobile)", "NO9386011117947 MT84MALT011000012345MTLCAST001S"]
+    found = spans(spark, texts)
+    assert [[text[a:b] for _, a, b in row] for text, row in zip(texts, found)] == [
+        ["DE89370400440532013000"], ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"],
+        ["123-45-6789"], ["202-555-0143"], ["NO9386011117947", "MT84MALT011000012345MTLCAST001S"]]
+
+
 def test_very_long_texts(spark):
     found = spans(spark, ["a" * 300_000, "1 " * 100_000, "1." * 100_000, "a@b.c " * 2000, "+1" + " " * 100_000])
     assert [len(f) for f in found][3] == 2000

@@ -16,7 +16,16 @@ EMAIL = rf"(?:(?<![{_LOCAL}])|\G)[{_LOCAL}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)
 IP = r"[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])"
+#: Length of a bank account number by country, so that a match ends where the number does, whatever follows.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}
+_ACCOUNTS = "|".join(rf"(?:{names.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}"
+                     for length, names in IBAN_COUNTRIES.items())
+IBAN = rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_ACCOUNTS})(?![A-Za-z0-9])"
 NATIONAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 LOCAL_PHONE = r"(?<![0-9+(-])\(?[0-9]{3}\)?[\x20-][0-9]{3}-[0-9]{4}(?![0-9-])"
 
@@ -96,9 +105,11 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 def _near(kind: str, text: Column, span: Column) -> Column:
-    """Whether a fitting word stands shortly before the span."""
+    """Whether a fitting word stands shortly before or after the span."""
     start = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
-    return F.substring(text, start + 1, span["start"] - start).rlike(CONTEXT_WORDS[kind])
+    before = F.substring(text, start + 1, span["start"] - start)
+    after = F.substring(text, span["end"] + 1, F.lit(CONTEXT_CHARS))
+    return before.rlike(CONTEXT_WORDS[kind]) | after.rlike(CONTEXT_WORDS[kind])
 
 
 def with_spans(docs: DataFrame, text: Column, name: str = "spans") -> DataFrame:
