@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import mixing, packing, phrases, pii, quality, secrets, simhash, templates, topk, url_filter
+from tidemark.llm import alignment, filter_audit, mixing, packing, phrases, pii, quality, secrets, simhash, templates, topk, url_filter
 from tidemark.session import table_path
 
 
@@ -74,3 +74,14 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page with its length."""
     return templates.extract_main_text(_read(spark, folder, "pages")).select(
         "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the byte-level and the piece tokenizer cut every document, and how usual its token links are."""
+    return alignment.rate_links(alignment.align(_read(spark, folder, "documents"))).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from every source, in all orders of applying them."""
+    return filter_audit.audit_filters(_read(spark, folder, "documents"), _read(spark, folder, "labels"))
