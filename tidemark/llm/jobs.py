@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import alignment, filter_audit, mixing, packing, phrases, pii, quality, secrets, simhash, templates, topk, url_filter
+from tidemark.llm import alignment, byte_repeats, filter_audit, mixing, packing, phrases, pii, quality, secrets, simhash, templates, topk, url_filter
 from tidemark.session import table_path
 
 
@@ -82,6 +82,11 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes left in every document once strings that recur in the corpus are removed."""
+    return byte_repeats.remove_repeats(_read(spark, folder, "documents"), with_kept=False)
+
+
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What five text filters remove from every source, in all orders of applying them."""
     return filter_audit.audit_filters(_read(spark, folder, "documents"), _read(spark, folder, "labels"))

@@ -110,3 +110,17 @@ def covered(marked: np.ndarray, size: int, total: int) -> np.ndarray:
     np.add.at(edges, marked, 1)
     np.add.at(edges, np.minimum(marked + size, total), -1)
     return np.cumsum(edges[:total]) > 0
+
+
+def byte_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """64-bit hashes of all strings of ``size`` bytes in a text; equal strings have equal hashes wherever they stand."""
+    if len(data) < size:
+        return np.zeros(0, np.uint64)
+    power, inverse = _power_table(len(data) + 1)
+    prefix = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_CODES[data] * power[: len(data)], out=prefix[1:])
+    hashes = (prefix[size:] - prefix[:-size]) * inverse[: len(data) - size + 1]
+    hashes ^= hashes >> np.uint64(32)
+    hashes *= np.uint64(0xD6E8FEB86659FD93)
+    hashes ^= hashes >> np.uint64(32)
+    return hashes
