@@ -32,24 +32,47 @@ def test_changes_name_columns_and_revenue(feed):
         (3, 9): ("UPDATE", 7, ["trip_distance"], 0.0), (4, 9): ("INSERT", None, [], 2.0)}
 
 
-@pytest.mark.parametrize("batch_id", [7, 5, 9, 8])
-def test_withdrawal_equals_never_loading(spark, workdir, feed, batch_id):
+def _shown(rows):
+    return sorted(map(str, rows.collect()))
+
+
+@pytest.mark.parametrize("withdrawn", [(7, 7), (5, 9), (9, 5), (8,), (9, 7, 5)])
+@pytest.mark.parametrize("compacted", [False, True])
+def test_withdrawals_equal_never_loading(spark, workdir, feed, withdrawn, compacted):
     trips, times = feed
-    run = dl.merge_current(spark, trips, times, workdir)
-    want = sorted(map(str, dl.current_trips(trips.where(F.col("batch_id") != batch_id), times).collect()))
-    for _ in range(2):
-        fc.withdraw_current(spark, workdir, batch_id)
-        assert sorted(map(str, dl.merged_trips(spark, trips, workdir, run).collect())) == want
+    dl.merge_current(spark, trips, times, workdir)
+    store = dl.trip_store(spark, trips, workdir)
+    for i, batch_id in enumerate(withdrawn, 1):
+        if compacted:
+            store.compact()
+        store.withdraw(batch_id)
+        want = dl.current_trips(trips.where(~F.col("batch_id").isin(*withdrawn[:i])), times)
+        assert _shown(store.current()) == _shown(want)
 
 
 def test_a_later_delivery_merges_after_a_withdrawal(spark, workdir, feed):
     trips, times = feed
-    early = times.where("batch_id in (7, 5)")
-    dl.merge_current(spark, trips, early, workdir)
-    fc.withdraw_current(spark, workdir, 5)
-    run = dl.merge_current(spark, trips, times, workdir)
-    want = dl.current_trips(trips.where("batch_id <> 5"), times)
-    assert sorted(map(str, dl.merged_trips(spark, trips, workdir, run).collect())) == sorted(map(str, want.collect()))
+    dl.merge_current(spark, trips, times.where("batch_id in (7, 5)"), workdir)
+    dl.trip_store(spark, trips, workdir).withdraw(5)
+    dl.merge_current(spark, trips, times, workdir)
+    assert _shown(dl.trip_store(spark, trips, workdir).current()) == _shown(dl.current_trips(trips.where("batch_id <> 5"), times))
+
+
+def test_compaction_changes_no_content_and_survives_a_stop(spark, workdir, feed):
+    trips, times = feed
+    store = dl.trip_store(spark, trips, workdir)
+    dl.merge_current(spark, trips, times.where("batch_id <> 9"), workdir)
+    before, reader = _shown(store.flagged()), store.flagged()
+    # A first attempt stops after writing part of its rows.
+    store.flagged().limit(1).write.parquet(f"{workdir}/compacted/generation=1")
+    assert _shown(store.flagged()) == before
+    assert store.compact() and not store.compact()
+    assert _shown(store.flagged()) == _shown(reader) == before
+    assert _shown(store.current()) == _shown(dl.current_trips(trips.where("batch_id <> 9"), times))
+    dl.merge_current(spark, trips, times, workdir)
+    whole = _shown(store.flagged())
+    assert store.compact() and _shown(store.flagged()) == whole and len(whole) == 8
+    assert len(store.outdated()) == 5
 
 
 def test_profile_counts_values(feed):

@@ -33,7 +33,7 @@ def test_merge_one_delivery_at_a_time_equals_one_pass(spark, data_dir, workdir):
         seen = batches.where(F.col("batch_id").isin(order[:i]))
         run = dl.merge_current(spark, trips, seen, root)
     assert dl.merge_current(spark, trips, batches, root) == run
-    stepwise = dl.merged_trips(spark, trips, root, run)
+    stepwise = dl.trip_store(spark, trips, root).current()
     one_pass = dl.current_trips(trips, batches)
     assert _sorted(stepwise) == _sorted(one_pass.select(*stepwise.columns))
     assert stepwise.count() == trips.select("trip_id").distinct().count()

@@ -59,6 +59,7 @@ CASES = [
     (ld.failure_reasons_by_batch, ld.BATCH_FAILURE_REASONS_SQL),
     (dl.trips_exact_dedup, dl.DISTINCT_TRIPS_SQL),
     (dl.trips_latest_version, dl.CURRENT_TRIPS_SQL),
+    (dl.trip_versions_compaction, dl.TRIP_VERSIONS_SQL),
     (dl.silver_current_trips, dl.CURRENT_VALIDATED_SQL),
     (dl.quality_accuracy_current, dl.CURRENT_ACCURACY_SQL),
     (dl.review_verdict_vs_status, dl.VERDICT_STATUS_SQL),

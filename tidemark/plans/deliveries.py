@@ -8,7 +8,9 @@ number and commits by appending to the ledger, so a stopped run is simply redone
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import pct, wall_date
@@ -22,6 +24,7 @@ from tidemark.plans import trips as tp
 from tidemark.session import fresh_folder
 from tidemark.sources import storage
 from tidemark.sources.ledger import RUN_COL, DeliveryLedger, committed, write_run
+from tidemark.sources.version_store import CURRENT, VersionStore
 
 
 def _deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,59 +84,67 @@ def review_verdict_vs_status(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- incremental jobs
 
-def _rows_of(trips: DataFrame, deliveries: DataFrame, batch_id: int) -> DataFrame:
-    """One delivery's trips with their ``delivered_ts``."""
-    chosen = F.col(tp.BATCH_ID) == F.lit(batch_id)
-    return (trips.where(chosen).join(deliveries.where(chosen).select(tp.BATCH_ID, "delivered_ts"), tp.BATCH_ID)
-            .select(*trips.columns, "delivered_ts"))
+def _waiting(spark: SparkSession, pending: list[Row]) -> DataFrame:
+    """Pending deliveries (batch_id, delivered_us), one small row per file."""
+    return spark.createDataFrame([(d.batch_id, d.delivered_us) for d in pending], f"{tp.BATCH_ID} long, delivered_us long")
+
+
+def pending_rows(ledger: DeliveryLedger, trips: DataFrame, deliveries: DataFrame) -> Iterator[tuple[Row, DataFrame | None]]:
+    """Each pending delivery with its trips and their ``delivered_ts``, None if it has none.
+
+    The feed is read once: where several deliveries wait, their rows are first
+    split into a folder each, so that a run reads its own delivery only.
+    """
+    spark, pending = trips.sparkSession, ledger.pending(deliveries)
+    if not pending:
+        return
+    landing, by_delivery = fresh_folder(spark, "landing"), F.col(tp.BATCH_ID).alias("delivery")
+    trips.join(F.broadcast(_waiting(spark, pending)), tp.BATCH_ID, "left_semi").select("*", by_delivery).write.partitionBy("delivery").parquet(landing)
+    for delivery in pending:
+        path = f"{landing}/delivery={delivery.batch_id}"
+        if storage.exists(spark, path):
+            rows = storage.read(spark, path, schema=trips.schema)
+            yield delivery, rows.withColumn("delivered_ts", F.timestamp_micros(F.lit(delivery.delivered_us)))
+        else:
+            yield delivery, None
 
 
-def live_versions(spark: SparkSession, root: str, last: int) -> DataFrame:
-    """Stored trip versions that no committed run has replaced."""
-    versions = committed(storage.read(spark, f"{root}/versions"), last)
-    if not storage.exists(spark, f"{root}/replaced"):
-        return versions
-    stale = committed(storage.read(spark, f"{root}/replaced"), last).select(tp.TRIP_ID, F.col("stale_run").alias(RUN_COL))
-    return versions.join(stale, [tp.TRIP_ID, RUN_COL], "left_anti")
+def trip_store(spark: SparkSession, trips: DataFrame, root: str) -> VersionStore:
+    """The stored versions of all trips under ``root``."""
+    return VersionStore(spark, root, tp.TRIP_ID, trips.schema)
 
 
 def merge_current(spark: SparkSession, trips: DataFrame, deliveries: DataFrame, root: str) -> int:
-    """Merge every pending delivery into the current-trips table under ``root``; returns the last run.
+    """Merge every pending delivery into the trip store under ``root``, one run each; returns the last run.
 
-    A run adds the delivery's trips to ``versions`` and notes in ``replaced``
-    which stored version of a trip they supersede (or their own, if the stored
-    one was delivered later).  Only keys are compared and nothing stored is
-    rewritten.
+    The rows of all deliveries that wait are stored in one pass over the feed.
     """
-    ledger = DeliveryLedger(spark, f"{root}/_ledger")
-    last = ledger.last_run()
-    while (delivery := ledger.next_pending(deliveries)) is not None:
-        rows = _rows_of(trips, deliveries, delivery.batch_id)
-        if rows.isEmpty():
-            ledger.commit(delivery, last)
-            continue
-        run = last + 1
-        write_run(rows.dropDuplicates([tp.TRIP_ID]), f"{root}/versions", run)
-        place = F.struct("delivered_ts", tp.BATCH_ID, RUN_COL)
-        added = storage.read(spark, f"{root}/versions").where(F.col(RUN_COL) == run).select(tp.TRIP_ID, place.alias("new"))
-        stored = live_versions(spark, root, last).select(tp.TRIP_ID, place.alias("old"))
-        write_run(added.join(stored, tp.TRIP_ID).select(tp.TRIP_ID, F.least("new", "old")[RUN_COL].alias("stale_run")),
-                  f"{root}/replaced", run)
-        ledger.commit(delivery, run)
-        last = run
+    store = trip_store(spark, trips, root)
+    last, pending = store.ledger.last_run(), store.ledger.pending(deliveries)
+    if pending:
+        waiting = _waiting(spark, pending).withColumn("delivered_ts", F.timestamp_micros("delivered_us"))
+        store.land(trips.join(F.broadcast(waiting), tp.BATCH_ID))
+    for last, delivery in enumerate(pending, last + 1):
+        store.ledger.commit(delivery, last)
     return last
 
 
-def merged_trips(spark: SparkSession, trips: DataFrame, root: str, run: int) -> DataFrame:
-    """The current-trips table after ``run``; empty before the first."""
-    return live_versions(spark, root, run).select(*trips.columns) if run else trips.limit(0)
-
-
 def trips_latest_version(spark: SparkSession, folder: str) -> DataFrame:
     """Current-trips table after merging every delivery, keyed by trip_id."""
     root = fresh_folder(spark, "current_trips")
     trips, deliveries = _recorded(spark, folder)
-    return merged_trips(spark, trips, root, merge_current(spark, trips, deliveries, root))
+    merge_current(spark, trips, deliveries, root)
+    return trip_store(spark, trips, root).current()
+
+
+def trip_versions_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole trip store after merging every delivery and compacting what they left."""
+    root = fresh_folder(spark, "compaction")
+    trips, deliveries = _recorded(spark, folder)
+    merge_current(spark, trips, deliveries, root)
+    store = trip_store(spark, trips, root)
+    store.compact()
+    return store.flagged().select(*trips.columns, CURRENT)
 
 
 def ingest_deliveries(spark: SparkSession, trips: DataFrame, deliveries: DataFrame, root: str,
@@ -146,11 +157,10 @@ def ingest_deliveries(spark: SparkSession, trips: DataFrame, deliveries: DataFra
     """
     ledger = DeliveryLedger(spark, f"{root}/_ledger")
     last = ledger.last_run()
-    while (delivery := ledger.next_pending(deliveries)) is not None:
-        rows = _rows_of(trips, deliveries, delivery.batch_id).withColumnRenamed("delivered_ts", "ingestion_ts")
-        if not (first_per_file and ledger.has_file(delivery.file_name)) and not rows.isEmpty():
+    for delivery, rows in pending_rows(ledger, trips, deliveries):
+        if rows is not None and not (first_per_file and ledger.has_file(delivery.file_name)):
             last += 1
-            write_run(rows, f"{root}/bronze", last)
+            write_run(rows.withColumnRenamed("delivered_ts", "ingestion_ts"), f"{root}/bronze", last)
         ledger.commit(delivery, last)
     return last
 
@@ -184,9 +194,11 @@ def upsert_master(spark: SparkSession, trips: DataFrame, deliveries: DataFrame,
     """
     ledger = DeliveryLedger(spark, f"{root}/_ledger")
     last = ledger.last_run()
-    while (delivery := ledger.next_pending(deliveries)) is not None:
-        rows = with_status(_rows_of(trips, deliveries, delivery.batch_id), tp.rules())
-        keys = first_seen_master(rows.where(F.col(STATUS_COL) == F.lit(PASS)), tp.PU, "delivered_ts", tp.BATCH_ID)
+    for delivery, rows in pending_rows(ledger, trips, deliveries):
+        if rows is None:
+            ledger.commit(delivery, last)
+            continue
+        keys = first_seen_master(with_status(rows, tp.rules()).where(F.col(STATUS_COL) == F.lit(PASS)), tp.PU, "delivered_ts", tp.BATCH_ID)
         if last:
             keys = new_master_rows(keys, committed(storage.read(spark, f"{root}/location_master"), last))
         last += 1
@@ -200,7 +212,10 @@ def upsert_master(spark: SparkSession, trips: DataFrame, deliveries: DataFrame,
 def master_incremental_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Location master maintained incrementally across all deliveries."""
     root = fresh_folder(spark, "master_upsert")
-    run = upsert_master(spark, *_recorded(spark, folder), root)
+    trips, deliveries = _recorded(spark, folder)
+    run = upsert_master(spark, trips, deliveries, root)
+    if not run:
+        return first_seen_master(trips.join(deliveries, tp.BATCH_ID), tp.PU, "delivered_ts", tp.BATCH_ID)
     return committed(storage.read(spark, f"{root}/location_master"), run).select(*MASTER_COLUMNS)
 
 
@@ -215,10 +230,12 @@ def rebuild_accuracy_dates(spark: SparkSession, trips: DataFrame, deliveries: Da
     """
     ledger = DeliveryLedger(spark, f"{root}/_ledger")
     last = ledger.last_run()
-    while (delivery := ledger.next_pending(deliveries)) is not None:
+    for delivery, rows in pending_rows(ledger, trips, deliveries):
+        if rows is None:
+            ledger.commit(delivery, last)
+            continue
         last += 1
-        write_run(_rows_of(trips, deliveries, delivery.batch_id).withColumnRenamed("delivered_ts", "ingestion_ts"),
-                  f"{root}/bronze", last)
+        write_run(rows.withColumnRenamed("delivered_ts", "ingestion_ts"), f"{root}/bronze", last)
         added = storage.read(spark, f"{root}/bronze").where(F.col(RUN_COL) == last)
         is_pass = F.col(STATUS_COL) == F.lit(PASS)
         write_run(with_status(added, tp.rules())
@@ -291,6 +308,11 @@ DISTINCT_TRIPS_SQL = "SELECT DISTINCT * FROM taxi_trips\n"
 
 CURRENT_TRIPS_SQL = f"WITH {_CURRENT} SELECT * FROM cur\n"
 
+TRIP_VERSIONS_SQL = """
+SELECT t.*, (b.delivered_ts, t.batch_id) = max((b.delivered_ts, t.batch_id)) OVER (PARTITION BY t.trip_id) AS is_current
+FROM (SELECT DISTINCT * FROM taxi_trips) t JOIN load_batches b USING (batch_id)
+"""
+
 CURRENT_VALIDATED_SQL = (f"WITH {_CURRENT}, v AS ({tp.validated_trips_sql('cur')}) "
                          "SELECT trip_id, batch_id, dq_failure_reasons, dq_status FROM v\n")
 

@@ -49,26 +49,6 @@ def withdraw_bronze(spark: SparkSession, root: str, batch_id: int) -> None:
     _empty_run(spark, f"{root}/bronze", batch_id)
 
 
-def withdraw_current(spark: SparkSession, root: str, batch_id: int) -> None:
-    """Take a merged delivery out of the current trips under ``root`` and bring back what it had replaced.
-
-    For the delivery's trips, the notes on replaced versions are rewritten as
-    if only the other deliveries had been merged.  These notes also hide the
-    delivery's own rows, so a stop before those are removed does no harm.
-    """
-    run = _run_of(spark, f"{root}/versions", batch_id)
-    if run is None:
-        return
-    versions = storage.read(spark, f"{root}/versions").select(
-        tp.TRIP_ID, F.struct("delivered_ts", tp.BATCH_ID, RUN_COL).alias("place"))
-    own = versions.where(F.col(f"place.{RUN_COL}") == run)
-    others = versions.where(F.col(f"place.{RUN_COL}") != run).join(own.select(tp.TRIP_ID), tp.TRIP_ID, "left_semi")
-    latest = others.groupBy(tp.TRIP_ID).agg(F.max("place").alias("latest"))
-    stale = others.join(latest, tp.TRIP_ID).where("place <> latest").drop("latest").unionByName(own)
-    write_run(stale.select(tp.TRIP_ID, F.col(f"place.{RUN_COL}").alias("stale_run")), f"{root}/replaced", run)
-    _empty_run(spark, f"{root}/versions", batch_id)
-
-
 def _run_of(spark: SparkSession, path: str, batch_id: int) -> int | None:
     """Number of the run that holds a delivery's rows, None if there are none."""
     if not storage.exists(spark, path):
@@ -90,13 +70,14 @@ def delivery_withdrawal(spark: SparkSession, folder: str, batch_id: int | None =
     trips, deliveries = dl._recorded(spark, folder)
     dl.ingest_deliveries(spark, trips, deliveries, f"{root}/raw")
     run = dl.merge_current(spark, trips, deliveries, f"{root}/current")
+    store = dl.trip_store(spark, trips, f"{root}/current")
     if batch_id is None and run:
         batch_id = (deliveries.join(trips.select(tp.BATCH_ID), tp.BATCH_ID, "left_semi")
                     .agg(F.max(F.struct("delivered_ts", tp.BATCH_ID))[tp.BATCH_ID]).first()[0])
     if batch_id is not None:
         withdraw_bronze(spark, f"{root}/raw", batch_id)
-        withdraw_current(spark, f"{root}/current", batch_id)
-    return dl.merged_trips(spark, trips, f"{root}/current", run)
+        store.withdraw(batch_id)
+    return store.current()
 
 
 def column_profile(rows: DataFrame, group: str) -> DataFrame:

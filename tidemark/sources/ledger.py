@@ -42,11 +42,11 @@ class DeliveryLedger:
         """
         return int(self.entries().agg(F.max(RUN_COL)).first()[0] or 0)
 
-    def next_pending(self, deliveries: DataFrame) -> Row | None:
-        """The earliest delivery (by time, then id) not yet committed."""
-        return (deliveries.select("batch_id", "file_name", "delivered_ts")
+    def pending(self, deliveries: DataFrame) -> list[Row]:
+        """Deliveries not yet committed (batch_id, file_name, delivered_us), by time, then id.  One small row per file."""
+        return (deliveries.select("batch_id", "file_name", F.unix_micros("delivered_ts").alias("delivered_us"))
                 .join(self.entries().select("batch_id"), "batch_id", "left_anti")
-                .orderBy("delivered_ts", "batch_id").first())
+                .orderBy("delivered_us", "batch_id").collect())
 
     def has_file(self, file_name: str) -> bool:
         """Whether a delivery of this file name was processed."""
@@ -58,8 +58,7 @@ class DeliveryLedger:
         A delivery that adds nothing is recorded under the last run, so the
         next one that does gets a fresh number.
         """
-        row = self.spark.createDataFrame([(delivery.batch_id, delivery.file_name, run)], LEDGER_SCHEMA)
-        row.coalesce(1).write.mode("append").parquet(self.path)
+        storage.append_row(self.spark, self.path, LEDGER_SCHEMA, (delivery.batch_id, delivery.file_name, run))
 
 
 def committed(df: DataFrame, last_run: int) -> DataFrame:

@@ -132,3 +132,9 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = fresh_folder(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def append_row(spark: SparkSession, path: str, schema: str, row: tuple) -> None:
+    """Append one small row, such as a commit, as a single file; made of literals, so no Python worker is started."""
+    fields = spark.createDataFrame([], schema).schema.fields
+    spark.range(0, 1, 1, 1).select(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, fields)]).write.mode("append").parquet(path)
