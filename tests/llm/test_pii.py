@@ -76,3 +76,16 @@ def test_masking_keeps_columns(spark):
     assert pii.mask_personal_data(docs).dtypes == docs.dtypes
     assert [(r.text, r.n_chars) for r in rows] == [("write to é@b.c or <email> now", 29), (None, None), ("nothing", 7)]
     assert pii.mask_personal_data(docs.limit(0)).count() == 0
+
+
+def test_very_long_texts_take_seconds(spark):
+    import time
+
+    # Invented addresses and digits.
+    texts = ["7" * 1_000_000, "a1@mail.example.com " * 50_000 + "10.0.0.7 " * 50_000, "12." * 200_000, "1 " * 300_000]
+    started = time.monotonic()
+    spans = [r.spans for r in pii.find_personal_data(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert time.monotonic() - started < 120
+    assert [len(s) for s in spans] == [0, 100_000, 50_000, 0]
+    assert tuple(spans[1][49_999])[:3] == ("email", 49_999 * 20, 49_999 * 20 + 19)
+    assert tuple(spans[1][-1])[:3] == ("ip", 1_000_000 + 49_999 * 9, 1_000_000 + 49_999 * 9 + 8)

@@ -7,13 +7,15 @@ the score of forms that are ambiguous on their own.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _LOCAL = "A-Za-z0-9._%+-"
 #: Possessive repeats and look-behinds give the same matches as the plain patterns in linear time and constant stack.
 EMAIL = rf"(?:(?<![{_LOCAL}])|\G)[{_LOCAL}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
-IP = r"[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
+IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 #: Length of a bank account number by country, so that a match ends where the number does, whatever follows.
@@ -44,6 +46,30 @@ CONTEXT_WORDS = {
 }
 
 
+#: Matches whose places are summed up together; growing one array match by match would copy it each time.
+_BLOCK = 256
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _sums_before(lengths: Column, start: Column) -> Column:
+    """For each length, ``start`` plus all lengths before it."""
+    state = F.struct(start.alias("at"), F.array().cast("array<int>").alias("found"))
+    return F.aggregate(lengths, state, lambda s, n: F.struct((s["at"] + n).alias("at"), F.array_append(s["found"], s["at"]).alias("found")),
+                       lambda s: s["found"])
+
+
+def _places(lengths: Column) -> Column:
+    """``_sums_before`` from 0, block by block, for an array that is not empty."""
+    last = F.floor((F.size(lengths) - 1) / _BLOCK).cast("int")
+    blocks = F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(lengths, i * _BLOCK + 1, F.lit(_BLOCK)))
+    total = lambda block: F.aggregate(block, F.lit(0), lambda a, b: a + b)
+    return _bound(blocks, lambda b: F.flatten(F.zip_with(b, _sums_before(F.transform(b, total), F.lit(0)), _sums_before)))
+
+
 def proposals(text: Column, pattern: str) -> Column:
     """Array of (start, end, value) of all matches; places are code points from 0, ends exclusive.
 
@@ -51,18 +77,15 @@ def proposals(text: Column, pattern: str) -> Column:
     from running sums of lengths.
     """
     between, values = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    nothing = F.array().cast("array<struct<start:int,end:int,value:string>>")
-    start = F.struct(F.lit(0).alias("at"), nothing.alias("found"))
+    pairs = F.zip_with(F.slice(between, 1, F.size(values)), values, lambda gap, value: F.struct(
+        F.char_length(gap).alias("gap"), F.char_length(value).alias("length"), value.alias("value")))
 
-    def step(state: Column, pair: Column) -> Column:
-        begin = state["at"] + F.char_length(pair["gap"])
-        end = begin + F.char_length(pair["value"])
-        return F.struct(end.alias("at"), F.array_append(state["found"], F.struct(
-            begin.alias("start"), end.alias("end"), pair["value"].alias("value"))).alias("found"))
+    def placed(before: Column, pair: Column) -> Column:
+        start = before + pair["gap"]
+        return F.struct(start.alias("start"), (start + pair["length"]).alias("end"), pair["value"].alias("value"))
 
-    pairs = F.zip_with(F.slice(between, 1, F.size(values)), values,
-                       lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
-    return F.when(text.rlike(pattern), F.aggregate(pairs, start, step, lambda s: s["found"])).otherwise(nothing)
+    found = _bound(pairs, lambda p: F.zip_with(_places(F.transform(p, lambda m: m["gap"] + m["length"])), p, placed))
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast("array<struct<start:int,end:int,value:string>>"))
 
 
 def _digits(value: Column) -> Column:
@@ -148,7 +171,7 @@ def _span(kind: str, place: Column, score: Column) -> Column:
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: id and ``spans``, an array of (kind, start, end, score).
 
-    NULL and empty texts have an empty array.
+    NULL and empty texts have an empty array; repeated rows are searched each on its own.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     return with_spans(texts, F.col("text")).select(F.col("id").alias(id_col), "spans")
