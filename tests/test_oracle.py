@@ -7,6 +7,7 @@ from tidemark.plans import daily_quality as dq
 from tidemark.plans import decisions as dc
 from tidemark.plans import deliveries as dl
 from tidemark.plans import feed_changes as fc
+from tidemark.plans import feed_quality as fq
 from tidemark.plans import loads as ld
 from tidemark.plans import master_data as md
 from tidemark.plans import pipeline as pl
@@ -71,6 +72,11 @@ CASES = [
     (fc.delivery_withdrawal, fc.WITHDRAWN_TRIPS_SQL),
     (dc.quarantine_resolution, dc.QUARANTINE_RESOLUTION_SQL),
     (dc.location_master_history, dc.MASTER_HISTORY_SQL),
+    (dc.trip_location_state, dc.TRIP_LOCATION_STATE_SQL),
+    (fq.billing_total_mismatches, fq.TOTAL_MISMATCHES_SQL),
+    (fq.vendor_feed_outages, fq.FEED_OUTAGES_SQL),
+    (fq.quality_subtotals, fq.QUALITY_SUBTOTALS_SQL),
+    (fq.daily_failure_trend, fq.FAILURE_TREND_SQL),
     (pl.trip_quality_batch_run, pl.RUN_TABLE_COUNTS_SQL),
     (pl.catalog_publish, pl.RUN_TABLE_COUNTS_SQL),
     (pl.run_reconciliation, pl.RECONCILIATION_SQL),

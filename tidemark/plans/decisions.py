@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import key_text, strip_space
 from tidemark.functions.rules import PASS, STATUS_COL
+from tidemark.operators.asof import join_as_of
 from tidemark.operators.master import first_seen_master
 from tidemark.operators.steward import canonical_action
 from tidemark.operators.validate import failed, passed
@@ -16,6 +17,7 @@ from tidemark.plans import trips as tp
 from tidemark.plans.master_data import LIFECYCLE_EFFECTS
 from tidemark.session import fresh_folder
 from tidemark.sources import storage
+from tidemark.sources.storage import stored
 
 #: What a steward's decision makes of a quarantined trip; without one it stays open.
 RESOLUTIONS = {"APPROVE": "RELEASED", "FIXED": "RELEASED", "REJECT": "REJECTED"}
@@ -88,6 +90,15 @@ def location_master_history(spark: SparkSession, folder: str) -> DataFrame:
     return master_history(first_seen_master(seen, tp.PU, "delivered_ts", tp.BATCH_ID), tp.load(spark, folder, tp.ACTIONS))
 
 
+def trip_location_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Each valid trip with the lifecycle state its pickup location had at pickup time (read as UTC)."""
+    valid = tp.status_trips(spark, folder).where(F.col(STATUS_COL) == F.lit(PASS)).select(tp.TRIP_ID, tp.BATCH_ID, tp.PU, tp.PICKUP)
+    at = F.convert_timezone(F.lit("UTC"), F.current_timezone(), F.col(tp.PICKUP)).cast("timestamp")
+    history = stored(location_master_history(spark, folder), "location-history")
+    return join_as_of(valid, history, tp.PU, at, "location_id", "effective_start_ts", "effective_end_ts").select(
+        *valid.columns, "lifecycle_state", "confidence_score")
+
+
 # Reference SQL (DuckDB) for the jobs above.
 _DECIDED = r"""
 SELECT DISTINCT entity_name, regexp_replace(record_id, '^\s+|\s+$', '', 'g') AS record_key, action_ts, action_id,
@@ -121,3 +132,11 @@ c AS (SELECT * FROM p
         PARTITION BY location_id ORDER BY effective_start_ts))
 SELECT *, lead(effective_start_ts) OVER (PARTITION BY location_id ORDER BY effective_start_ts) AS effective_end_ts FROM c
 """
+
+TRIP_LOCATION_STATE_SQL = f"""
+WITH v AS ({tp.VALIDATED_TRIPS_SQL}), h AS ({MASTER_HISTORY_SQL})
+SELECT v.trip_id, v.batch_id, v.PULocationID, v.tpep_pickup_datetime, h.lifecycle_state, h.confidence_score
+FROM v LEFT JOIN h ON h.location_id = v.PULocationID AND h.effective_start_ts <= timezone('UTC', v.tpep_pickup_datetime)
+  AND (h.effective_end_ts IS NULL OR h.effective_end_ts > timezone('UTC', v.tpep_pickup_datetime))
+WHERE v.dq_status = 'PASS'
+"""
