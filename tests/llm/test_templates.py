@@ -54,3 +54,10 @@ def test_large_and_broken_pages(spark):
     deep = "<div>" * 3000 + "deep" + "</span></div>" * 10
     found = texts(spark, [("http://d.org/1", deep), ("http://d.org/2", "<p>a</p>" * 20_000), ("http://d.org/3", "< <<p <b>x</b> &bogus; &#0;")])
     assert found[0] == "deep" and found[1] == " ".join(["a"] * 20_000)
+
+
+def test_adverts_inside_a_line_go_and_images_split_no_word(spark):
+    page = ("<article><p>One <ins class='adsbygoogle'>Buy <ins>it</ins> now</ins>two <span class='advert'>Buy</span>three wor<img src=a>ld"
+            "<p>four<hr>five<span class='note'>!</span></article>")
+    assert texts(spark, [("http://j.org/1", page)] * 2) == ["One two three world four five!"] * 2
+    assert templates.extract_main_text(spark.createDataFrame([], PAGES)).count() == 0

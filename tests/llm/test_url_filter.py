@@ -39,3 +39,14 @@ def test_mirrors_are_listed_once_served_elsewhere(spark):
     pages = spark.createDataFrame([(1, "http://a.org/x", html.format(1)), (2, "http://b.org/x", html.format(2)),
                                    (3, "http://a.org/y", html.format(3)), (4, "http://c.org/z", "<p>none</p>"), (5, None, None)], PAGES)
     assert [r.key for r in url_filter.mirrored_pages(pages).collect()] == ["b.org/x"]
+
+
+def test_pages_that_differ_in_their_query_are_told_apart(spark):
+    story = "<article>Same story</article>"
+    rows = [(1, "http://first.org/a", story), (2, "http://www.farm.org/page?id=1#top", story), (3, "http://farm.org/page?id=2", "<article>Own</article>"),
+            (4, "https://m.farm.org/page?id=1", "x"), (4, "https://m.farm.org/page?id=1", "x")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").selectExpr("*", "1 as host", "2 as key", "3 as path")
+    found = sorted((r.page_id, r.verdict) for r in url_filter.judge_urls(pages, url_filter.mirrored_pages(pages)).collect())
+    assert found == [(1, "allow"), (2, "block"), (3, "allow"), (4, "block"), (4, "block")]
+    empty = pages.limit(0)
+    assert url_filter.judge_urls(empty, url_filter.mirrored_pages(empty)).count() == 0

@@ -30,6 +30,8 @@ MIN_PAGES = 4
 BROADCAST_BYTES = 64 << 20
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements without content that end a line; an image does not.
+BREAKS = frozenset(("br", "hr"))
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
 #: Elements without main text, whatever they hold.
@@ -41,7 +43,7 @@ SKIPPED_NAMES = frozenset(
     "advertisement sponsor sponsored promo cookie cookies consent notice notices alert popup modal newsletter subscribe "
     "share sharing social breadcrumb breadcrumbs comment comments disqus related search login "
     "mainnav sitenav topnav navmenu mainmenu mainnavigation sitenavigation navigationmenu sitefooter pagefooter "
-    "adbanner adslot adunit cookienotice cookiebanner cookiebar cookieconsent newslettersignup sharebuttons sharelinks "
+    "adsbygoogle adbanner adslot adunit cookienotice cookiebanner cookiebar cookieconsent newslettersignup sharebuttons sharelinks "
     "socialshare sociallinks socialicons commentlist commentsarea commentform relatedposts relatedarticles searchform "
     "loginform".split())
 #: Elements that hold a page or its article: their names describe the page, so they are never skipped for them.
@@ -76,6 +78,11 @@ class Slot(NamedTuple):
     text: str
 
 
+def _marks(attrs: list[tuple[str, str | None]]) -> str:
+    """The names that an element bears."""
+    return " ".join(value or "" for name, value in attrs if name in ("class", "id", "role", "itemprop"))
+
+
 def _names_skipped(marks: str) -> bool:
     """Whether one of the names in ``marks`` is that of an element without main text."""
     return bool(marks) and not SKIPPED_NAMES.isdisjoint(marks.lower().replace("-", "").replace("_", "").split())
@@ -102,18 +109,24 @@ class Page(HTMLParser):
             self.slots.append(Slot(at.path, at.main, at.hinted, text))
 
     def handle_starttag(self, tag, attrs):
+        above = self.stack[-1]
         if tag in INLINE:
+            # An advert may stand in the middle of a line; elements inside it are kept open to find where it ends.
+            if tag not in VOID and (above.tag in INLINE or _names_skipped(_marks(attrs))):
+                self.stack.append(above._replace(tag=tag, skipped=True))
             return
-        self._end_block()
         if tag in VOID:
+            if tag in BREAKS:
+                self._end_block()
             return
+        self._end_block()
         closes = CLOSED_BY.get(tag, ())
         if tag in ENDS_PARAGRAPH and self.stack[-1].tag == "p":
             self.stack.pop()
         while self.stack[-1].tag in closes:
             self.stack.pop()
         above = self.stack[-1]
-        marks = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role", "itemprop"))
+        marks = _marks(attrs)
         roles = " ".join(value or "" for name, value in attrs if name == "role").lower().split()
         page_header = tag == "header" and not (above.main or above.hinted)
         path = above.path if tag == "p" else xxhash.xxh64_intdigest(f"{above.path}/{tag} {marks}") >> 1
@@ -125,6 +138,8 @@ class Page(HTMLParser):
 
     def handle_endtag(self, tag):
         if tag in INLINE:
+            if self.stack[-1].tag == tag:
+                self.stack.pop()
             return
         self._end_block()
         for depth in range(len(self.stack) - 1, 0, -1):
@@ -183,7 +198,7 @@ def host_templates(pages: DataFrame, min_share: float = MIN_SHARE, min_pages: in
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One row per page: id, url and ``text``, the blocks of the main text joined by one space.
 
-    NULL and empty pages give an empty text.  Pages without a host, and hosts
+    NULL and empty pages give an empty text, repeated rows one each.  Pages without a host, and hosts
     with few pages, have no template to compare with; their text is everything
     outside menus, headers, footers and the like.
     """

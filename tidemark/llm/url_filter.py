@@ -39,6 +39,10 @@ RULES = (
 )
 
 
+#: Query parameters that say where a visitor came from, not which page is shown.
+TRACKING = r"utm_[a-z]+|ref|fbclid|gclid|msclkid|mc_[a-z]+"
+
+
 def url_parts(url: Column) -> tuple[Column, Column]:
     """(host with A-Z lower-cased, path without query and fragment); both empty without ``://``."""
     pattern = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -47,9 +51,15 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return F.coalesce(host, F.lit("")), F.coalesce(path, F.lit(""))
 
 
-def canonical(host: Column, path: Column) -> Column:
-    """One spelling per page: no scheme, ``www.`` or ``m.``, query, fragment, ``.html`` or closing slash."""
-    return F.concat(F.regexp_replace(host, r"^(www|m)\.", ""), F.regexp_replace(path, r"(\.html?|/)$", ""))
+def canonical(url: Column) -> Column:
+    """One spelling per page: no scheme, ``www.`` or ``m.``, fragment, ``.html`` or closing slash.
+
+    The query can tell pages apart, so it stays but for ``TRACKING`` parameters.
+    """
+    host, path = url_parts(url)
+    query = F.coalesce(F.regexp_extract(url, r"(?s)^[^?#]*(\?[^#]+)", 1), F.lit(""))
+    query = F.regexp_replace(F.regexp_replace(query, rf"(?<=[?&])(?:{TRACKING})=[^&]*(?:&|$)", ""), r"[?&]$", "")
+    return F.concat(F.regexp_replace(host, r"^(www|m)\.", ""), F.regexp_replace(path, r"(\.html?|/)$", ""), query)
 
 
 def rule_for(host: Column, path: Column, rules=RULES) -> tuple[Column, Column]:
@@ -104,9 +114,9 @@ def mirrored_pages(pages: DataFrame) -> DataFrame:
     Copies of an article under foreign hosts are mostly content farms.  Pages
     without an article are never listed.
     """
-    host, path = url_parts(F.col("url"))
+    host, _ = url_parts(F.col("url"))
     articles = pages.select(
-        "page_id", host.alias("host"), canonical(host, path).alias("key"),
+        "page_id", host.alias("host"), canonical(F.col("url")).alias("key"),
         F.sha2(F.nullif(F.regexp_extract("html", r"(?s)<article\b[^>]*>(.*)</article>", 1), F.lit("")), 256).alias("body"),
     ).where("body is not null")
     first = articles.groupBy("body").agg(F.min(F.struct("page_id", "host")).alias("first"))
@@ -121,10 +131,10 @@ def judge_urls(pages: DataFrame, listing: DataFrame, rules=RULES, id_col: str =
     listed.
     """
     host, path = url_parts(F.col("url"))
-    parts = pages.select(F.col(id_col).alias("id"), "url").select("id", host.alias("host"), path.alias("path"))
+    parts = pages.select(F.col(id_col).alias("id"), "url").select("id", host.alias("host"), path.alias("path"), canonical(F.col("url")).alias("key"))
     name, verdict = rule_for(F.col("host"), F.col("path"), rules)
-    ruled = parts.select("*", name.alias("rule"), verdict.alias("ruled"),
-                         F.when(F.col("host") != "", canonical(F.col("host"), F.col("path"))).alias("key"))
+    ruled = parts.select("id", "host", "path", name.alias("rule"), verdict.alias("ruled"),
+                         F.when(F.col("host") != "", F.col("key")).alias("key"))
     done = listed(ruled, listing)
     return done.select(F.col("id").alias(id_col), "host", "path", "rule", F.coalesce(
         "ruled", F.when(F.col("is_listed"), "block").otherwise("allow")).alias("verdict"))
