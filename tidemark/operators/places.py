@@ -37,7 +37,7 @@ def spelling(name: Column) -> Column:
     return F.nullif(F.regexp_replace(plain, r"[^\p{L}\p{N}]", ""), F.lit(""))
 
 
-def _forms(name: Column) -> Column:
+def spelling_forms(name: Column) -> Column:
     """A spelling and all forms of it that lack one letter."""
     lacking = F.transform(F.sequence(F.lit(1), F.char_length(name)), lambda i: F.concat(
         F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, F.char_length(name))))
@@ -53,7 +53,7 @@ def spelling_links(variants: DataFrame) -> DataFrame:
     """
     grids = F.array(*[F.struct(F.lit(2 * a + b).alias("grid"), F.floor((F.col("x") + a) / 2).alias("x"),
                                F.floor((F.col("y") + b) / 2).alias("y")) for a, b in product((0, 1), repeat=2)])
-    keys = (variants.select("first", F.explode(_forms(F.col("name"))).alias("form"), grids.alias("grids"))
+    keys = (variants.select("first", F.explode(spelling_forms(F.col("name"))).alias("form"), grids.alias("grids"))
             .select("first", "form", F.explode("grids").alias("at"))
             .groupBy(F.xxhash64("at", "form").alias("key")).agg(F.collect_set("first").alias("members"))
             .where(F.size("members") > 1))

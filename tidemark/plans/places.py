@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import places
+from tidemark.operators import matching, places
 from tidemark.plans.trips import load
 
 RECORDS = "location_records"
@@ -25,3 +25,13 @@ def location_golden_records(spark: SparkSession, folder: str) -> DataFrame:
 def location_match_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """How often the merged places agree with stewards' verdicts on pairs, which take no part in merging."""
     return places.steward_agreement(location_record_places(spark, folder), load(spark, folder, MATCH_REVIEWS))
+
+
+def location_match_probability(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely pairs of location records denote the same place; stewards need to see only the doubtful ones."""
+    return matching.rated_pairs(load(spark, folder, RECORDS), load(spark, folder, MATCH_REVIEWS))
+
+
+def location_match_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of the pairs that stewards called SAME or DIFFERENT which are rated as matches."""
+    return matching.verdict_shares(location_match_probability(spark, folder), load(spark, folder, MATCH_REVIEWS))
