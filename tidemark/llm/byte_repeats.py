@@ -41,8 +41,9 @@ SAMPLE = 64
 #: Text bytes of the documents that are cut together, and of the pieces that are sorted together.
 SHARD_BYTES = 4_000_000
 TASK_SHARDS = 8
-#: Text that pieces with one hash may have in a suffix array.
+#: Text that pieces with one hash may have in a suffix array, at least; more if otherwise over ``HEAVY_HASHES`` had too much.
 HASH_BYTES = 2_000_000
+HEAVY_HASHES = 1_000_000
 #: Windows that a piece of text has at most.
 PIECE_WINDOWS = 1024
 _END = b"\xff"
@@ -152,12 +153,16 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     distinct = stored(by_shard(once).cogroup(by_shard(dealt)).applyInArrow(cut_pieces, _PIECES)
                       .groupBy("key", "text").agg(F.count("*").alias("n"), F.min("row").alias("row"), F.min("first").alias("first"))
                       .withColumn("size", F.octet_length("text")), "pieces")
-    # At most one hash per ``hash_bytes`` of text can be this heavy.
-    heavy = distinct.groupBy("key").agg(F.sum("size").alias("total")).where(F.col("total") > hash_bytes).select("key")
     volume = int(distinct.agg(F.sum("size")).first()[0] or 0)
+    # At most ``HEAVY_HASHES`` hashes can have more than that share of all text, so they can be broadcast.
+    heavy = F.broadcast(distinct.groupBy("key").agg(F.sum("size").alias("total"))
+                        .where(F.col("total") > max(hash_bytes, volume // HEAVY_HASHES)).select("key"))
     piece_shards = volume // SHARD_BYTES + 1
 
     def confirm(table: pa.Table) -> pa.Table:
+        # Where every piece with a hash was found repeatedly, no window can be unique.
+        keys = table["key"].to_numpy()
+        table = table.filter(pa.array(np.isin(keys, keys[table["n"].to_numpy() == 1])))
         rows, firsts = table["row"].to_pylist(), table["first"].to_pylist()
         found = unique_ranges(table["text"].to_pylist(), [n == 1 for n in table["n"].to_pylist()], window)
         columns = list(zip(*[(rows[i], firsts[i] + a, firsts[i] + b) for i, a, b in found])) or [()] * 3
