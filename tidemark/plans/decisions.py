@@ -58,6 +58,16 @@ def quarantine_resolution(spark: SparkSession, folder: str) -> DataFrame:
         tp.TRIP_ID, tp.BATCH_ID, "resolution", "decided_ts")
 
 
+def location_decisions(actions: DataFrame) -> DataFrame:
+    """(action_id, record_key, action_ts, lifecycle_state, confidence_score): what each steward decision on a location sets."""
+    state, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
+    for decision, (new_state, new_confidence) in LIFECYCLE_EFFECTS.items():
+        hit = F.col("decision") == decision
+        state, confidence = F.when(hit, new_state).otherwise(state), F.when(hit, new_confidence).otherwise(confidence)
+    return _decisions(actions, "location_master", LIFECYCLE_EFFECTS).select(
+        "action_id", "record_key", "action_ts", state.alias("lifecycle_state"), confidence.alias("confidence_score"))
+
+
 def master_history(master: DataFrame, actions: DataFrame) -> DataFrame:
     """One row per master key and period in which its state and confidence were the same.
 
@@ -116,6 +126,13 @@ SELECT v.trip_id, v.batch_id,
 FROM v LEFT JOIN d ON CAST(v.trip_id AS VARCHAR) = d.record_key WHERE v.dq_status = 'FAIL'
 """
 
+MASTER_DECISIONS_SQL = f"""
+SELECT a.action_id, a.record_key, a.action_ts, e.lifecycle_state, e.confidence_score
+FROM ({_DECIDED}) a JOIN (VALUES ('APPROVE', 'ACTIVE', 1.0::DOUBLE), ('FIXED', 'ACTIVE', 0.99), ('AUTO_MERGE', 'MERGED', 0.95),
+                                 ('REJECT', 'REJECTED', 0.0)) e(decision, lifecycle_state, confidence_score) USING (decision)
+WHERE a.entity_name = 'location_master'
+"""
+
 MASTER_HISTORY_SQL = f"""
 WITH m AS ({dl.INCREMENTAL_MASTER_SQL}), a AS ({_DECIDED}),
 e(decision, lifecycle_state, confidence_score) AS (
