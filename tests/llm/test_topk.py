@@ -37,3 +37,23 @@ def test_few_rows_and_mixed_lengths(spark):
     check(spark, [(0, [1.0, 2.0]), (1, [0.5, -1.0]), (100, [0.0, 0.0]), (2, [1.0]), (200, [3.0])])
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert topk.top_products(empty, F.col("id") % 100 == 0).count() == 0
+
+
+def test_rows_that_repeat_an_id_stay_apart(spark):
+    rows = [(0, [1.0, 0.0]), (1, [0.5, 0.0]), (1, [2.0, 0.0]), (1, [2.0, 0.0]), (100, [3.0, 1.0]), (100, [1.0, 1.0]), (None, [9.0, 9.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = [tuple(r) for r in topk.top_products(table, F.col("id") % 100 == 0).collect()]
+    wanted = []
+    for at, (q, vector) in enumerate(rows[:-1]):
+        if q % 100 == 0:
+            scores = sorted((-sum(int(1024 * a) * int(1024 * b) for a, b in zip(vector, other)), i)
+                            for n, (i, other) in enumerate(rows[:-1]) if n != at)
+            wanted += [(q, rank, i, -score) for rank, (score, i) in enumerate(scores, 1)]
+    assert sorted(found) == sorted(wanted)
+
+
+def test_blocks_go_only_to_queries_that_need_them(spark, monkeypatch):
+    """The long vectors of the first block settle the search, so no later block is copied."""
+    monkeypatch.setattr(topk, "BLOCK_ROWS", 50)
+    rows = [(i, [float(300 - i), 0.0] if i else [1.0, 0.0]) for i in range(100)]
+    check(spark, rows)
