@@ -69,3 +69,33 @@ def test_placement_follows_the_sum_of_squares_rule():
 
 def test_empty_table(spark):
     assert packing.pack(documents(spark, [])).count() == 0
+
+
+def test_full_stock_cuts_pieces_instead_of_opening_more():
+    rng = random.Random(12)
+    packer, tokens = packing.Packer(1024, 0, 20), 0
+    for doc in range(2000):
+        ids = np.arange(rng.choice([1, 30, 400, 700, 1023, 5000]) + rng.randint(0, 300), dtype="<u4")
+        tokens += len(ids)
+        packer.add(doc, ids)
+        assert packer.levels.sum() == sum(map(len, packer.open)) <= 20
+    by_rule = packer.next_id
+    packer.finish()
+    assert packer.next_id - by_rule <= 30
+    assert sum(row[2] for row in packer.rows) == tokens
+    parts = {}
+    for doc, start, length, *_ in packer.rows:
+        parts.setdefault(doc, []).append((start, length))
+    assert all(gapless(p) for p in parts.values()) and len(parts) == 2000
+
+
+def test_very_long_texts_and_clashing_columns(spark):
+    texts = [prose(1, 60_000), "word " * 200_000, "z" * 100_000, None]
+    docs = documents(spark, texts).selectExpr("*", "'x' as start", "1 as length", "2 as sequence_id", "3 as `offset`")
+    ids = reference_ids(texts)
+    places = {}
+    for r in packing.pack(docs).collect():
+        piece = np.array(ids[r.doc_id][r.start:r.start + r.length], "<u4")
+        assert zlib.crc32(piece.tobytes()) == r.ids_crc32
+        places.setdefault(r.doc_id, []).append((r.start, r.length))
+    assert [gapless(places[d]) for d in range(4)] == [len(i) for i in ids]

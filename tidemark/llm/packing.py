@@ -2,8 +2,11 @@
 
 Placement follows the sum-of-squares rule for online packing: a piece goes to
 the fill level that leaves the smallest sum of squared counts of partially
-filled sequences per level, which keeps complementary gaps in stock.  Each
-partition packs its own documents, so tasks need nothing from each other.
+filled sequences per level, which keeps complementary gaps in stock.  A task
+keeps a fixed number of sequences open: a piece that would open one more and
+fits in none is cut to fill the most common gap, and its rest is placed by the
+rule again.  Each partition packs its own documents, so tasks need nothing from
+each other.
 """
 
 from __future__ import annotations
@@ -20,8 +23,8 @@ from pyspark.sql import DataFrame
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 0
-#: Partially filled sequences that a task holds at most; beyond it they are closed.
-MAX_OPEN = 4096
+#: Partially filled sequences that a task keeps; more of them mean fewer cut documents and more cuts at the end.
+OPEN_SEQUENCES = 256
 FLUSH_ROWS = 20_000
 SPECIAL = "<|endoftext|>"
 #: How the public byte-level vocabulary splits a text before merging bytes.
@@ -50,8 +53,8 @@ class Encoder:
 class Packer:
     """Packs pieces (document, start, ids, document length) into sequences numbered from ``first_id``."""
 
-    def __init__(self, length: int, first_id: int, max_open: int = MAX_OPEN):
-        self.length, self.next_id, self.max_open = length, first_id, max_open
+    def __init__(self, length: int, first_id: int, open_sequences: int = OPEN_SEQUENCES):
+        self.length, self.next_id, self.open_sequences = length, first_id, open_sequences
         self.levels = np.zeros(length, np.int64)
         self.open: list[list[list]] = [[] for _ in range(length)]
         self.rows: list[tuple] = []
@@ -63,18 +66,21 @@ class Packer:
             self._close([(doc, start, ids[start:start + self.length], total)])
         if whole < total:
             self._place((doc, whole, ids[whole:], total))
-            if self.levels.sum() > self.max_open:
-                self.finish()
 
     def _place(self, piece: tuple) -> None:
         """Put a piece where the sum of squared level counts grows least; level 0 is a new sequence."""
         size, levels = len(piece[2]), self.levels
         room = self.length - size
+        full = levels.sum() >= self.open_sequences
+        if full and not levels[: room + 1].any():
+            self._place(self._fill(piece, room + 1 + int(np.argmax(levels[room + 1:]))))
+            return
         cost = np.empty(room + 1, np.int64)
         cost[:room] = 2 * (levels[size:] - levels[:room]) + 2
         cost[room] = 1 - 2 * levels[room]
         cost[levels[: room + 1] == 0] = np.iinfo(np.int64).max
-        cost[0] = 2 * levels[size] + 1
+        if not full:
+            cost[0] = 2 * levels[size] + 1
         level = int(np.argmin(cost))
         pieces = []
         if level:
@@ -87,6 +93,14 @@ class Packer:
             self.open[level + size].append(pieces)
             self.levels[level + size] += 1
 
+    def _fill(self, piece: tuple, level: int) -> tuple:
+        """Close a sequence of ``level`` with the first part of a piece too long for it, and return the rest."""
+        doc, start, ids, total = piece
+        gap = self.length - level
+        self.levels[level] -= 1
+        self._close([*self.open[level].pop(), (doc, start, ids[:gap], total)])
+        return doc, start + gap, ids[gap:], total
+
     def _close(self, pieces: list[tuple]) -> None:
         offset = 0
         for doc, start, ids, total in pieces:
@@ -116,7 +130,7 @@ class Packer:
 
 
 def pack(docs: DataFrame, tokenizer_dir: str | None = None, id_col: str = "doc_id", text_col: str = "text",
-         length: int = SEQUENCE_TOKENS) -> DataFrame:
+         length: int = SEQUENCE_TOKENS, open_sequences: int = OPEN_SEQUENCES) -> DataFrame:
     """One row per piece of a document: where it starts, its tokens' checksum, its sequence and offset there.
 
     Every document ends with token 0, so a NULL or empty text is one token.
@@ -130,7 +144,7 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, id_col: str = "doc_i
     names = [id_col, "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
     def run(batches):
-        encoder, packer, kind = Encoder(folder), Packer(length, TaskContext.get().partitionId() << 40), None
+        encoder, packer, kind = Encoder(folder), Packer(length, TaskContext.get().partitionId() << 40, open_sequences), None
 
         def flush():
             columns = list(zip(*packer.rows))
