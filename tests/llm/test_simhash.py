@@ -75,3 +75,19 @@ def test_keeps_one_of_each_group(spark):
     kept = simhash.keep_one(docs)
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 3]
+
+
+def test_tells_documents_that_share_an_id_apart(spark):
+    a, b, c, d, e = (prose(seed, 60) for seed in range(20, 25))
+    rows = [(1, a), (1, b), (2, a), (3, c), (3, c), (3, b), (None, d), (None, d), (None, c), (None, e), (4, e.upper())]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "map('k', 1) as value", "7 as root")
+    kept = simhash.keep_one(docs)
+    assert kept.columns == docs.columns
+    found = sorted((r.doc_id or 0, r.text) for r in kept.collect())
+    assert found == sorted([(1, a), (1, b), (3, c), (0, d), (4, e.upper())])
+
+
+def test_very_long_texts(spark):
+    long = prose(30, 200_000)
+    rows = simhash.near_duplicates(documents(spark, [long, long + " end", "x" * 3_000_000])).collect()
+    assert sorted((r.doc_id, r.component_id) for r in rows) == [(0, 0), (1, 0), (2, 2)]

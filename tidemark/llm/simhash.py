@@ -155,6 +155,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     words (NULL included) share fingerprint zero and are linked like any other.
     Rows with a NULL id get a component too, NULL if no member has an id.
     """
+    return _grouped(docs, id_col, text_col, shingle_words, radius).select(
+        id_col, F.lower(F.lpad(F.hex("value"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, radius: int) -> DataFrame:
+    """Id, fingerprint ``value``, the ``root`` fingerprint of its group and ``component_id`` of every row."""
     prints = stored(map_rows(docs, {id_col: id_col}, [F.col(text_col)], {"value": "long"},
                              lambda text: [(fingerprint(text, shingle_words),)]), "fingerprints")
     values = stored(prints.groupBy("value").agg(F.min(id_col).alias("first_id")), "values")
@@ -162,23 +168,32 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     named = (values.join(roots, F.col("value") == F.col("node"), "left")
              .select("value", "first_id", F.coalesce("root", "value").alias("root")))
     groups = (named.join(named.groupBy("root").agg(F.min("first_id").alias("component_id")), "root")
-              .select("value", "component_id"))
-    return prints.join(groups, "value").select(
-        id_col, F.lower(F.lpad(F.hex("value"), 16, "0")).alias("fingerprint"), "component_id")
+              .select("value", "root", "component_id"))
+    return prints.join(groups, "value").select(id_col, "value", "root", "component_id")
 
 
 def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
              shingle_words: int = SHINGLE_WORDS, radius: int = MAX_DISTANCE) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest id.
 
-    Rows without an id cannot be told apart from their copies and stay.  Rows
-    that repeat an id are one document, of which one row stays.
+    Documents without an id come last.  Where an id is NULL or repeated, the
+    fingerprint tells documents apart: different texts under one id both stay,
+    and of equal fingerprints one row does.
     """
-    found = stored(near_duplicates(docs, id_col, text_col, shingle_words, radius), "components")
+    found = stored(_grouped(docs, id_col, text_col, shingle_words, radius), "components")
+    unclear = (found.groupBy(id_col).count().where((F.col("count") > 1) | F.col(id_col).isNull())
+               .select(F.col(id_col).alias("unclear_id")))
     copies = found.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    kept = docs.join(copies, id_col, "left_anti").select(docs.columns)
-    repeated = found.where(F.col(id_col).isNotNull()).groupBy(id_col).count().where("count > 1").select(id_col)
-    if repeated.isEmpty():
-        return kept
-    return (kept.join(repeated, id_col, "left_anti").select(docs.columns)
-            .unionByName(kept.join(repeated, id_col, "left_semi").dropDuplicates([id_col]).select(docs.columns)))
+    if unclear.isEmpty():
+        return docs.join(copies, id_col, "left_anti").select(docs.columns)
+    shared = docs[id_col].eqNullSafe(unclear["unclear_id"])
+    clear = docs.join(unclear, shared, "left_anti").join(copies, id_col, "left_anti").select(docs.columns)
+    rows = docs.join(unclear, shared, "left_semi").select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
+    prints = map_rows(rows, {"row": "row"}, [F.col("text")], {"value": "long"},
+                      lambda text: [(fingerprint(text, shingle_words),)])
+    chosen = (found.where(F.col(id_col).eqNullSafe(F.col("component_id"))).groupBy("root")
+              .agg(F.min("value").alias("chosen"), F.min("component_id").alias("chosen_id")))
+    row_id = F.col(f"row.`{id_col}`")
+    single = (prints.join(chosen, (F.col("value") == F.col("chosen")) & row_id.eqNullSafe(F.col("chosen_id")), "left_semi")
+              .groupBy(row_id.alias("id"), "value").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")))
+    return clear.unionByName(single.select("row.*"))
