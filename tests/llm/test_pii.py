@@ -89,3 +89,19 @@ def test_very_long_texts_take_seconds(spark):
     assert [len(s) for s in spans] == [0, 100_000, 50_000, 0]
     assert tuple(spans[1][49_999])[:3] == ("email", 49_999 * 20, 49_999 * 20 + 19)
     assert tuple(spans[1][-1])[:3] == ("ip", 1_000_000 + 49_999 * 9, 1_000_000 + 49_999 * 9 + 8)
+
+
+def test_masks_very_many_and_overlapping_spans(spark):
+    # Invented addresses and numbers; a phone number may hold a card number, and blocks of spans must join up.
+    rng = random.Random(9)
+    parts = ["é", "ann@b.org", "10.0.0.1", "+1 (202) 555-0143", "+4111 1111 1111 1111 4", "4111 1111 1111 1111", "\n"]
+    texts = ["; ".join(rng.choices(parts, k=n)) for n in (1, 5, 700, 30_000)]
+    docs = documents(spark, texts)
+    found = {r.doc_id: r.spans for r in pii.find_personal_data(docs).collect()}
+    for row in pii.mask_personal_data(docs).collect():
+        text, at, out = texts[row.doc_id], 0, []
+        for start, end, kind in sorted((s.start, s.end, s.kind) for s in found[row.doc_id]):
+            if start >= at:
+                out += [text[at:start], f"<{kind}>"]
+            at = max(at, end)
+        assert row.text == "".join(out) + text[at:]

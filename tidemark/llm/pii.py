@@ -46,7 +46,7 @@ CONTEXT_WORDS = {
 }
 
 
-#: Matches whose places are summed up together; growing one array match by match would copy it each time.
+#: Matches that are placed or masked together; growing one array or text match by match would copy it each time.
 _BLOCK = 256
 
 
@@ -62,10 +62,15 @@ def _sums_before(lengths: Column, start: Column) -> Column:
                        lambda s: s["found"])
 
 
+def _blocks(values: Column) -> Column:
+    """An array that is not empty as an array of arrays of up to ``_BLOCK`` values."""
+    last = F.floor((F.size(values) - 1) / _BLOCK).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(values, i * _BLOCK + 1, F.lit(_BLOCK)))
+
+
 def _places(lengths: Column) -> Column:
     """``_sums_before`` from 0, block by block, for an array that is not empty."""
-    last = F.floor((F.size(lengths) - 1) / _BLOCK).cast("int")
-    blocks = F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(lengths, i * _BLOCK + 1, F.lit(_BLOCK)))
+    blocks = _blocks(lengths)
     total = lambda block: F.aggregate(block, F.lit(0), lambda a, b: a + b)
     return _bound(blocks, lambda b: F.flatten(F.zip_with(b, _sums_before(F.transform(b, total), F.lit(0)), _sums_before)))
 
@@ -84,7 +89,8 @@ def proposals(text: Column, pattern: str) -> Column:
         start = before + pair["gap"]
         return F.struct(start.alias("start"), (start + pair["length"]).alias("end"), pair["value"].alias("value"))
 
-    found = _bound(pairs, lambda p: F.zip_with(_places(F.transform(p, lambda m: m["gap"] + m["length"])), p, placed))
+    found = _bound(pairs, lambda p: F.zip_with(
+        _bound(F.transform(p, lambda m: m["gap"] + m["length"]), _places), p, placed))
     return F.when(text.rlike(pattern), found).otherwise(F.array().cast("array<struct<start:int,end:int,value:string>>"))
 
 
@@ -177,6 +183,29 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     return with_spans(texts, F.col("text")).select(F.col("id").alias(id_col), "spans")
 
 
+def _masked(text: Column, spans: Column) -> Column:
+    """``text`` with its sorted ``spans`` (start, end, kind) replaced, one block of spans and the text it covers at a time."""
+    def mask_block(state: Column, block: Column) -> Column:
+        reach = F.array_max(F.transform(block, lambda s: s["end"])) - state["at"]
+
+        def mask_part(part: Column) -> Column:
+            def step(inner: Column, span: Column) -> Column:
+                gap = F.substring(part, inner["at"] - state["at"] + 1, span["start"] - inner["at"])
+                return F.struct(
+                    F.greatest(inner["at"], span["end"]).alias("at"),
+                    F.when(span["start"] < inner["at"], inner["out"])
+                    .otherwise(F.concat(inner["out"], gap, F.lit("<"), span["kind"], F.lit(">"))).alias("out"))
+
+            return F.aggregate(block, F.struct(state["at"].alias("at"), F.lit("").alias("out")), step)
+
+        done = _bound(F.substring(text, state["at"] + 1, reach), mask_part)
+        return _bound(done, lambda d: F.struct(d["at"].alias("at"), F.array_append(state["parts"], d["out"]).alias("parts")))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    return F.aggregate(_blocks(spans), start, mask_block, lambda s: F.concat(
+        F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.char_length(text))))
+
+
 def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with every found span replaced by its kind in angle brackets; a column ``n_chars`` follows the text.
 
@@ -184,18 +213,8 @@ def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     texts stay NULL.
     """
     rows = docs.select(F.struct("*").alias("row"), F.coalesce(text_col, F.lit("")).alias("text"))
-    spans = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substring(F.col("text"), state["at"] + 1, span["start"] - state["at"])
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(span["start"] < state["at"], state["out"])
-            .otherwise(F.concat(state["out"], gap, F.lit("<"), span["kind"], F.lit(">"))).alias("out"))
-
-    masked = F.aggregate(spans, start, step, lambda s: F.concat(
-        s["out"], F.substring(F.col("text"), s["at"] + 1, F.char_length("text"))))
+    ordered = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
+    masked = _bound(ordered, lambda spans: _masked(F.col("text"), spans))
     done = with_spans(rows, F.col("text")).select("row", F.when(
         F.col(f"row.{text_col}").isNotNull(), F.when(F.size("spans") > 0, masked).otherwise(F.col("text"))).alias("masked"))
     columns = {text_col: F.col("masked"), "n_chars": F.char_length("masked").cast(
