@@ -50,3 +50,26 @@ def test_pages_that_differ_in_their_query_are_told_apart(spark):
     assert found == [(1, "allow"), (2, "block"), (3, "allow"), (4, "block"), (4, "block")]
     empty = pages.limit(0)
     assert url_filter.judge_urls(empty, url_filter.mirrored_pages(empty)).count() == 0
+
+
+def plain_verdict(url):
+    """Host, path, rule and verdict by trying every rule on every URL."""
+    rules = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
+    _, found, rest = (url or "").partition("://")
+    rest = min((rest.split(mark)[0] for mark in "?#"), key=len) if found else ""
+    host, slash, path = rest.partition("/")
+    host, path = "".join(c.lower() if c.isascii() else c for c in host), slash + path
+    fitting = [rule for rule in rules if f".{host}".endswith("." + rule.partition("/")[0]) and path.startswith(rule[rule.index("/"):])]
+    best = max(fitting, key=len, default=None)
+    return host, path, best, rules.get(best, "allow")
+
+
+def test_rules_match_trying_every_rule(spark):
+    import random
+
+    rng = random.Random(6)
+    parts = ["http", "://", "://", "/", "?", "#", ".", "www.", "example", ".com", "Com", ".net", "NET", "/en/", "/es/", "/fr/", "en", "É", " ", ":80"]
+    urls = [None, ""] + ["".join(rng.choices(parts, k=rng.randint(1, 9))) for _ in range(1500)]
+    urls += ["x://" + "".join(rng.choices(["www.", "example", ".com", ".net", "a"], k=3)) + rng.choice(["/en/", "/es/", "/fr/1", "?/en/"]) for _ in range(1500)]
+    for url, found in zip(urls, judge(spark, urls)):
+        assert found == plain_verdict(url), url
