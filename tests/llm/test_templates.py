@@ -61,3 +61,37 @@ def test_adverts_inside_a_line_go_and_images_split_no_word(spark):
             "<p>four<hr>five<span class='note'>!</span></article>")
     assert texts(spark, [("http://j.org/1", page)] * 2) == ["One two three world four five!"] * 2
     assert templates.extract_main_text(spark.createDataFrame([], PAGES)).count() == 0
+
+
+def test_repeated_parts_leave_marked_articles_but_headings_and_copies_stay(spark):
+    page = ("<article><h1>Title {0}</h1><p class=lead>Lead {0}</p><div class='box'>Join our readers</div><h2>Background</h2>"
+            "<p>{0} is where this story starts, and it goes on for a while.</p><table><tr><th>Name<td>Row {0}</table>"
+            "<p class='tagline'>Made with care</p></article>")
+    stories = [("http://k.org/%d" % i, page.format(i)) for i in range(12)]
+    copies = [("http://l.org/%d" % i, page.format(1)) for i in range(12)]
+    found = texts(spark, stories + copies + [("http://m.org/1", page.format(1))])
+    whole = ("Title {0} Lead {0} Join our readers Background {0} is where this story starts, and it goes on for a while. "
+             "Name Row {0} Made with care")
+    short = whole.replace("Join our readers ", "").replace(" Made with care", "")
+    assert found == [short.format(i) for i in range(12)] + [whole.format(1)] * 13
+
+
+def test_near_copies_of_a_story_keep_their_lists(spark):
+    page = "<article><p>The same story as told by everyone, number {0} of many.</p><ul><li>One point</ul></article>"
+    assert texts(spark, [(f"http://n.org/{i}", page.format(i)) for i in range(12)]) == [
+        f"The same story as told by everyone, number {i} of many. One point" for i in range(12)]
+
+
+def test_marked_pages_match_a_plain_reading(spark):
+    """Articles of headings and plain paragraphs come out as their tags' text, whatever the host repeats around them."""
+    import html
+    import random
+    import re
+
+    rng = random.Random(5)
+    words = ["alpha", "&amp;", "&#233;t&eacute;", "beta", "  gamma\n", "<b>d</b>elta", "&lt;p&gt;"]
+    articles = ["".join(f"<{t}>{' '.join(rng.choices(words, k=rng.randint(1, 30)))}</{t}>" for t in ("h1", "p", "p", "h2", "p"))
+                for _ in range(40)]
+    pages = [(f"http://o{i % 3}.org/{i}", f"<nav>Menu</nav><article>{a}</article><footer>Us</footer>") for i, a in enumerate(articles)]
+    plain = [" ".join(html.unescape(re.sub("<[^>]+>", " ", re.sub("</?b>", "", a))).split()) for a in articles]
+    assert texts(spark, pages) == plain

@@ -6,12 +6,18 @@ same occurrence vector over the host's pages form an equivalence class; classes
 that cover enough pages, taken together and nested by their paths, are the
 template.  What remains are its slots.  A slot whose text never changes belongs
 to the template as well; the main text is in the others.
+
+Where pages mark their article, the mark says where to look and the template
+what to leave out: elements that repeat the same words in different stories,
+such as a call to subscribe.  Copies of one story share all their words, so
+they lose none.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from heapq import nlargest
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -26,6 +32,10 @@ from tidemark.sources.storage import stored
 #: A class is valid if it covers this share of a host's pages, and at least so many of them.
 MIN_SHARE = 0.5
 MIN_PAGES = 4
+#: Inside a marked article an element repeats if it stands in different stories on this share of its pages.
+STORY_SHARE = 0.5
+#: Leading characters that tell the longest block of one story from that of another.
+STORY_CHARS = 40
 #: Templates up to this size in total are broadcast; beyond it pages are joined to theirs by host.
 BROADCAST_BYTES = 64 << 20
 
@@ -48,6 +58,8 @@ SKIPPED_NAMES = frozenset(
     "loginform".split())
 #: Elements that hold a page or its article: their names describe the page, so they are never skipped for them.
 HOLDERS = frozenset("html body main article".split())
+#: Elements that name what follows; they may be the same in every story and still belong to it.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 th dt caption figcaption".split())
 #: Roles that mark the main text as <article> and <main> do.
 MAIN_ROLES = frozenset(("article", "main"))
 #: Words in class, id or role that hint at the main text, but also name small parts of it such as its title.
@@ -95,6 +107,7 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.stack = [Open("", 0, False, False, False)]
         self.elements: Counter = Counter()
+        self.headings: set[int] = set()
         self.slots: list[Slot] = []
         self.parts: list[str] = []
         self.feed(html)
@@ -129,12 +142,14 @@ class Page(HTMLParser):
         marks = _marks(attrs)
         roles = " ".join(value or "" for name, value in attrs if name == "role").lower().split()
         page_header = tag == "header" and not (above.main or above.hinted)
-        path = above.path if tag == "p" else xxhash.xxh64_intdigest(f"{above.path}/{tag} {marks}") >> 1
+        path = above.path if tag == "p" and not marks else xxhash.xxh64_intdigest(f"{above.path}/{tag} {marks}") >> 1
         skipped = above.skipped or tag in SKIPPED or page_header or tag not in HOLDERS and _names_skipped(marks)
         main = above.main or tag in ("article", "main") or not MAIN_ROLES.isdisjoint(roles)
         hinted = above.hinted or tag not in ("html", "body") and bool(marks and HINT_WORDS.search(marks))
         self.stack.append(Open(tag, path, skipped, main, hinted))
         self.elements[path] += 1
+        if tag in HEADINGS:
+            self.headings.add(path)
 
     def handle_endtag(self, tag):
         if tag in INLINE:
@@ -153,46 +168,59 @@ class Page(HTMLParser):
 
 
 def page_elements(html: str | None):
-    """(path, times, hash of its text) for every element path of a page outside skipped content."""
+    """(path, times, hash of its text, hash of the story around it) for every element path of a page.
+
+    The story is the start of the longest text block in another element, None for headings and where there is none.
+    """
     page = Page(html or "")
     texts: dict[int, list[str]] = {}
     for slot in page.slots:
         texts.setdefault(slot.path, []).append(slot.text)
+    longest = nlargest(2, ((len(max(blocks, key=len)), path) for path, blocks in texts.items()))
+    stories = [(path, xxhash.xxh64_intdigest(max(texts[path], key=len)[:STORY_CHARS]) >> 1) for _, path in longest]
     for path, times in page.elements.items():
-        yield path, times, xxhash.xxh64_intdigest("\n".join(texts.get(path, ()))) >> 1
+        story = None if path in page.headings else next((story for other, story in stories if other != path), None)
+        yield path, times, xxhash.xxh64_intdigest("\n".join(texts.get(path, ()))) >> 1, story
 
 
-def main_text(html: str | None, fixed: set[int]) -> str:
+def main_text(html: str | None, fixed: set[int], repeated: set[int]) -> str:
     """Text of a page's slots in page order, without those in ``fixed``.
 
-    Where a page marks its article by element or role, only that counts, and all
-    of it.  Hints in class names decide only if nothing else is left, as on
-    hosts whose pages are all copies.
+    Where a page marks its article by element or role, only that counts, without
+    the slots in ``repeated`` unless it has no others.  Hints in class names
+    decide only if nothing else is left, as on hosts whose pages are all copies.
     """
     slots = Page(html or "").slots
-    if any(slot.main for slot in slots):
-        return " ".join(slot.text for slot in slots if slot.main)
+    marked = [slot for slot in slots if slot.main]
+    if marked:
+        return " ".join(slot.text for slot in [slot for slot in marked if slot.path not in repeated] or marked)
     varying = [slot.text for slot in slots if slot.path not in fixed]
     return " ".join(varying or [slot.text for slot in slots if slot.hinted])
 
 
 def host_templates(pages: DataFrame, min_share: float = MIN_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
-    """(host, fixed): the template's elements whose text is the same on all pages that have them.
+    """(host, fixed, repeated): the template's elements whose text is the same on all pages that have them.
+
+    ``repeated`` are those of them that stand in different stories.
 
     An occurrence vector is held as the XOR of one hash per page and count, so
     classes come from partial aggregates and a host with a third of all pages
     costs each task no more than any other.
     """
     seen = map_rows(pages, {"host": "host", "page": "page"}, [F.col("html")],
-                    {"path": "long", "times": "long", "body": "long"}, page_elements)
+                    {"path": "long", "times": "long", "body": "long", "story": "long"}, page_elements)
     vectors = (seen.groupBy("host", "path")
                .agg(F.count("*").alias("pages"), F.bit_xor(F.xxhash64("page", "times")).alias("vector"),
-                    (F.min("body") == F.max("body")).alias("same"))
+                    (F.min("body") == F.max("body")).alias("same"), F.approx_count_distinct("story").alias("stories"))
                .where(F.col("pages") >= min_pages))
     sizes = pages.groupBy("host").agg(F.count("*").alias("all_pages"))
-    classes = (vectors.groupBy("host", "pages", "vector").agg(F.collect_list(F.when(F.col("same"), F.col("path"))).alias("fixed"))
+    repeats = F.col("same") & (F.col("stories") > 1) & (F.col("stories") >= STORY_SHARE * F.col("pages"))
+    classes = (vectors.groupBy("host", "pages", "vector")
+               .agg(F.collect_list(F.when(F.col("same"), F.col("path"))).alias("fixed"),
+                    F.collect_list(F.when(repeats, F.col("path"))).alias("repeated"))
                .join(sizes, "host").where(F.col("pages") >= min_share * F.col("all_pages")))
-    return classes.groupBy("host").agg(F.flatten(F.collect_list("fixed")).alias("fixed")).where(F.size("fixed") > 0)
+    return (classes.groupBy("host").agg(*[F.flatten(F.collect_list(c)).alias(c) for c in ("fixed", "repeated")])
+            .where(F.size("fixed") > 0))
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -205,7 +233,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     host, _ = url_parts(F.col(url_col))
     rows = pages.select(F.col(id_col).alias("page"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host.alias("host"))
     templates = stored(host_templates(rows.where("host <> ''")), "templates")
-    size = templates.agg(F.sum(F.size("fixed") * 8 + F.octet_length("host") + 32)).first()[0] or 0
+    size = templates.agg(F.sum((F.size("fixed") + F.size("repeated")) * 8 + F.octet_length("host") + 64)).first()[0] or 0
     joined = rows.join(F.broadcast(templates) if size <= BROADCAST_BYTES else templates, "host", "left")
-    return map_rows(joined, {id_col: "page", url_col: "url"}, [F.col("html"), F.col("fixed")], {"text": "string"},
-                    lambda html, fixed: [(main_text(html, set(fixed or ())),)])
+    return map_rows(joined, {id_col: "page", url_col: "url"}, [F.col("html"), F.col("fixed"), F.col("repeated")], {"text": "string"},
+                    lambda html, fixed, repeated: [(main_text(html, set(fixed or ()), set(repeated or ())),)])
