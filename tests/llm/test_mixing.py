@@ -45,3 +45,17 @@ def test_mixed_rows_repeat_documents(spark):
     assert mixed.columns == docs.columns
     assert {r.doc_id: r["count"] for r in mixed.groupBy("doc_id").count().collect()} == wanted
     assert mixing.mixed_rows(docs.limit(0)).count() == 0
+
+
+def test_rows_that_repeat_an_id_are_chosen_together(spark):
+    docs = documents(spark, [prose(i, 10 + i % 3) for i in range(120)], ["p", "q", None] * 40).selectExpr(
+        "doc_id div 3 as doc_id", "text", "source")
+    rows = mixing.mix(docs.unionAll(docs)).collect()
+    assert len(rows) == 240
+    chosen = {}
+    for r in rows:
+        chosen.setdefault((r.doc_id, r.source_size, r.size), set()).add(r.copies)
+    assert all(len(copies) == 1 for copies in chosen.values())
+    for size, target in {(r.source_size, r.target) for r in rows}:
+        own = [r for r in rows if (r.source_size, r.target) == (size, target)]
+        assert abs(sum(r.size * r.copies for r in own) - target) <= 2 * sum({r.size for r in own})
