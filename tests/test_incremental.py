@@ -1,11 +1,14 @@
 """Restartable delivery-by-delivery jobs give the same tables as one pass."""
 
+import glob
 import math
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.plans import deliveries as dl
+from tidemark.plans import feed_quality as fq
 from tidemark.plans import trips as tp
 from tidemark.sources import storage
 from tidemark.sources.ledger import DeliveryLedger, write_run
@@ -83,3 +86,12 @@ def test_date_rebuild_per_delivery_matches_full_accuracy(spark, data_dir, workdi
     from tidemark.plans.daily_quality import accuracy_table
     want = accuracy_table(tp.status_trips(spark, folder)).drop("dimension")
     assert _sorted(got) == _sorted(want)
+
+
+@pytest.mark.parametrize("job", [fq.update_drift])
+def test_deliveries_that_wait_together_are_committed_at_once(spark, data_dir, workdir, job):
+    folder = os.path.join(data_dir, "sf0.001")
+    batches = tp.load(spark, folder, tp.BATCHES)
+    job(spark, tp.trips(spark, folder), batches, workdir)
+    assert DeliveryLedger(spark, f"{workdir}/_ledger").entries().count() == batches.count() > 1
+    assert len(glob.glob(f"{workdir}/_ledger/*.parquet")) == 1

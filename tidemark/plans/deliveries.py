@@ -1,15 +1,15 @@
 """Delivery-aware jobs: current trip versions and restartable incremental loads.
 
-Deliveries are taken in arrival order (delivered_ts, then batch_id), one run
-each.  Every incremental job keeps a ledger of processed deliveries (see
+Deliveries are taken in arrival order (delivered_ts, then batch_id).  Every
+incremental job keeps a ledger of processed deliveries (see
 ``tidemark.sources.ledger``): a run writes its outputs into folders of its own
 number and commits by appending to the ledger, so a stopped run is simply redone.
+All deliveries that wait are taken in one pass over the feed; each row carries the
+time and the run of its delivery, so the result is the same as one by one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +23,7 @@ from tidemark.operators.versions import exact_distinct, latest_by, latest_versio
 from tidemark.plans import trips as tp
 from tidemark.session import fresh_folder
 from tidemark.sources import storage
-from tidemark.sources.ledger import RUN_COL, DeliveryLedger, committed, write_run
+from tidemark.sources.ledger import RUN_COL, DeliveryLedger, committed, write_run, write_runs
 from tidemark.sources.version_store import CURRENT, VersionStore
 
 
@@ -89,24 +89,32 @@ def _waiting(spark: SparkSession, pending: list[Row]) -> DataFrame:
     return spark.createDataFrame([(d.batch_id, d.delivered_us) for d in pending], f"{tp.BATCH_ID} long, delivered_us long")
 
 
-def pending_rows(ledger: DeliveryLedger, trips: DataFrame, deliveries: DataFrame) -> Iterator[tuple[Row, DataFrame | None]]:
-    """Each pending delivery with its trips and their ``delivered_ts``, None if it has none.
+def pending_rows(ledger: DeliveryLedger, trips: DataFrame, deliveries: DataFrame,
+                 first_per_file: bool = False) -> tuple[list[tuple[Row, int]], DataFrame | None]:
+    """All pending deliveries with their runs, and their trips with ``delivered_ts`` and ``load_run``, None if there are none.
 
-    The feed is read once: where several deliveries wait, their rows are first
-    split into a folder each, so that a run reads its own delivery only.
+    Each delivery with trips has a run of its own; one that brings nothing has
+    the run before it.  With ``first_per_file`` so has one whose file name was
+    processed before.
     """
-    spark, pending = trips.sparkSession, ledger.pending(deliveries)
+    spark, pending, last = trips.sparkSession, ledger.pending(deliveries), ledger.last_run()
     if not pending:
-        return
-    landing, by_delivery = fresh_folder(spark, "landing"), F.col(tp.BATCH_ID).alias("delivery")
-    trips.join(F.broadcast(_waiting(spark, pending)), tp.BATCH_ID, "left_semi").select("*", by_delivery).write.partitionBy("delivery").parquet(landing)
+        return [], None
+    filled = {row[0] for row in trips.join(F.broadcast(_waiting(spark, pending)), tp.BATCH_ID, "left_semi").select(tp.BATCH_ID).distinct().collect()}
+    seen = ledger.files(pending) if first_per_file else set()
+    runs, loaded = [], []
     for delivery in pending:
-        path = f"{landing}/delivery={delivery.batch_id}"
-        if storage.exists(spark, path):
-            rows = storage.read(spark, path, schema=trips.schema)
-            yield delivery, rows.withColumn("delivered_ts", F.timestamp_micros(F.lit(delivery.delivered_us)))
-        else:
-            yield delivery, None
+        if delivery.batch_id in filled and delivery.file_name not in seen:
+            last += 1
+            loaded.append((delivery.batch_id, delivery.delivered_us, last))
+        if first_per_file:
+            seen.add(delivery.file_name)
+        runs.append((delivery, last))
+    if not loaded:
+        return runs, None
+    places = spark.createDataFrame(loaded, f"{tp.BATCH_ID} long, delivered_us long, {RUN_COL} int")
+    return runs, (trips.join(F.broadcast(places), tp.BATCH_ID)
+                  .select(*trips.columns, F.timestamp_micros("delivered_us").alias("delivered_ts"), RUN_COL))
 
 
 def trip_store(spark: SparkSession, trips: DataFrame, root: str) -> VersionStore:
@@ -115,18 +123,14 @@ def trip_store(spark: SparkSession, trips: DataFrame, root: str) -> VersionStore
 
 
 def merge_current(spark: SparkSession, trips: DataFrame, deliveries: DataFrame, root: str) -> int:
-    """Merge every pending delivery into the trip store under ``root``, one run each; returns the last run.
-
-    The rows of all deliveries that wait are stored in one pass over the feed.
-    """
+    """Merge every pending delivery into the trip store under ``root``, one run each; returns the last run."""
     store = trip_store(spark, trips, root)
     last, pending = store.ledger.last_run(), store.ledger.pending(deliveries)
     if pending:
         waiting = _waiting(spark, pending).withColumn("delivered_ts", F.timestamp_micros("delivered_us"))
         store.land(trips.join(F.broadcast(waiting), tp.BATCH_ID))
-    for last, delivery in enumerate(pending, last + 1):
-        store.ledger.commit(delivery, last)
-    return last
+        store.ledger.commit([(delivery, run) for run, delivery in enumerate(pending, last + 1)])
+    return last + len(pending)
 
 
 def trips_latest_version(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,13 +160,11 @@ def ingest_deliveries(spark: SparkSession, trips: DataFrame, deliveries: DataFra
     whatever order the deliveries became known.
     """
     ledger = DeliveryLedger(spark, f"{root}/_ledger")
-    last = ledger.last_run()
-    for delivery, rows in pending_rows(ledger, trips, deliveries):
-        if rows is not None and not (first_per_file and ledger.has_file(delivery.file_name)):
-            last += 1
-            write_run(rows.withColumnRenamed("delivered_ts", "ingestion_ts"), f"{root}/bronze", last)
-        ledger.commit(delivery, last)
-    return last
+    runs, rows = pending_rows(ledger, trips, deliveries, first_per_file)
+    if rows is not None:
+        write_runs(rows.withColumnRenamed("delivered_ts", "ingestion_ts"), f"{root}/bronze")
+    ledger.commit(runs)
+    return ledger.last_run()
 
 
 def _bronze(spark: SparkSession, root: str, run: int, trips: DataFrame) -> DataFrame:
@@ -191,13 +193,13 @@ def upsert_master(spark: SparkSession, trips: DataFrame, deliveries: DataFrame,
 
     New keys start at the delivery time of their first PASS row; existing
     keys never change, and one AUTO_CREATE event is logged per inserted key.
+    Deliveries that wait together make up one run here: not each of them brings
+    new keys, and a run has to replace what a stopped attempt left.
     """
     ledger = DeliveryLedger(spark, f"{root}/_ledger")
     last = ledger.last_run()
-    for delivery, rows in pending_rows(ledger, trips, deliveries):
-        if rows is None:
-            ledger.commit(delivery, last)
-            continue
+    runs, rows = pending_rows(ledger, trips, deliveries)
+    if rows is not None:
         keys = first_seen_master(with_status(rows, tp.rules()).where(F.col(STATUS_COL) == F.lit(PASS)), tp.PU, "delivered_ts", tp.BATCH_ID)
         if last:
             keys = new_master_rows(keys, committed(storage.read(spark, f"{root}/location_master"), last))
@@ -205,7 +207,7 @@ def upsert_master(spark: SparkSession, trips: DataFrame, deliveries: DataFrame,
         write_run(keys, f"{root}/location_master", last)
         inserted = storage.read(spark, f"{root}/location_master").where(F.col(RUN_COL) == last)
         write_run(auto_create_events(inserted, as_of=F.col("effective_start_ts")), f"{root}/steward_activity_log", last)
-        ledger.commit(delivery, last)
+    ledger.commit([(delivery, last) for delivery, _ in runs])
     return last
 
 
@@ -220,7 +222,7 @@ def master_incremental_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rebuild_accuracy_dates(spark: SparkSession, trips: DataFrame, deliveries: DataFrame, root: str) -> int:
-    """Append pending deliveries to bronze and rewrite only the accuracy dates each touches; returns the last run.
+    """Append pending deliveries to bronze and rewrite only the accuracy dates they touch; returns the last run.
 
     Each run also stores its PASS and FAIL counts per pickup date.  Accuracy
     is additive, so a touched date is recomputed from those small count
@@ -229,25 +231,23 @@ def rebuild_accuracy_dates(spark: SparkSession, trips: DataFrame, deliveries: Da
     overwrite: dates the run does not touch keep their files.
     """
     ledger = DeliveryLedger(spark, f"{root}/_ledger")
-    last = ledger.last_run()
-    for delivery, rows in pending_rows(ledger, trips, deliveries):
-        if rows is None:
-            ledger.commit(delivery, last)
-            continue
-        last += 1
-        write_run(rows.withColumnRenamed("delivered_ts", "ingestion_ts"), f"{root}/bronze", last)
-        added = storage.read(spark, f"{root}/bronze").where(F.col(RUN_COL) == last)
+    before = ledger.last_run()
+    runs, rows = pending_rows(ledger, trips, deliveries)
+    if rows is not None:
+        last = runs[-1][1]
+        new = F.col(RUN_COL).between(before + 1, last)
+        write_runs(rows.withColumnRenamed("delivered_ts", "ingestion_ts"), f"{root}/bronze")
         is_pass = F.col(STATUS_COL) == F.lit(PASS)
-        write_run(with_status(added, tp.rules())
-                  .groupBy(wall_date(F.col(tp.PICKUP)).alias("pickup_date"))
-                  .agg(F.count_if(is_pass).alias("pass_n"), F.count_if(~is_pass).alias("fail_n")),
-                  f"{root}/daily_counts", last)
+        write_runs(with_status(storage.read(spark, f"{root}/bronze").where(new), tp.rules())
+                   .groupBy(RUN_COL, wall_date(F.col(tp.PICKUP)).alias("pickup_date"))
+                   .agg(F.count_if(is_pass).alias("pass_n"), F.count_if(~is_pass).alias("fail_n")),
+                   f"{root}/daily_counts")
         counts = committed(storage.read(spark, f"{root}/daily_counts"), last)
-        touched = counts.where(F.col(RUN_COL) == last).select("pickup_date")
-        storage.overwrite(_accuracy_of_counts(counts.join(touched, "pickup_date", "left_semi")),
+        touched = counts.where(new).select("pickup_date").distinct()
+        storage.overwrite(_accuracy_of_counts(counts.join(touched, "pickup_date", "left_semi")).hint("rebalance", "date"),
                           f"{root}/quality_accuracy", partition_by=["date"], dynamic=True)
-        ledger.commit(delivery, last)
-    return last
+    ledger.commit(runs)
+    return ledger.last_run()
 
 
 def _accuracy_of_counts(counts: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from tidemark.plans import deliveries as dl
 from tidemark.plans import trips as tp
 from tidemark.session import fresh_folder
 from tidemark.sources import storage
-from tidemark.sources.ledger import DeliveryLedger
+from tidemark.sources.ledger import RUN_COL, DeliveryLedger, committed, write_runs
 
 VENDOR = "VendorID"
 TOTAL = "total_amount"
@@ -104,15 +104,14 @@ def update_drift(spark: SparkSession, trips: DataFrame, deliveries: DataFrame, r
     column; reports compare summaries and are never changed afterwards.
     """
     ledger = DeliveryLedger(spark, f"{root}/_ledger")
-    for delivery, rows in dl.pending_rows(ledger, trips, deliveries):
-        run = ledger.last_run() + 1
-        if rows is not None:
-            earlier = (storage.read(spark, f"{root}/summaries").where(F.col("run") < run).drop("run")
-                       if storage.exists(spark, f"{root}/summaries") else None)
-            storage.overwrite(summarise(rows, tp.BATCH_ID, DRIFT_COLUMNS), f"{root}/summaries/run={run}")
-            added = storage.read(spark, f"{root}/summaries/run={run}")
-            storage.overwrite(drift_report(added, added.limit(0) if earlier is None else earlier, tp.BATCH_ID), f"{root}/report/run={run}")
-        ledger.commit(delivery, run)
+    before = ledger.last_run()
+    runs, rows = dl.pending_rows(ledger, trips, deliveries)
+    if rows is not None:
+        write_runs(summarise(rows, (tp.BATCH_ID, RUN_COL), DRIFT_COLUMNS), f"{root}/summaries")
+        summaries = committed(storage.read(spark, f"{root}/summaries"), runs[-1][1])
+        is_new = F.col(RUN_COL) > before
+        write_runs(drift_report(summaries.where(is_new), summaries.where(~is_new).drop(tp.BATCH_ID, RUN_COL), tp.BATCH_ID, RUN_COL), f"{root}/report")
+    ledger.commit(runs)
 
 
 def delivery_value_drift(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,7 +122,7 @@ def delivery_value_drift(spark: SparkSession, folder: str) -> DataFrame:
     schema = f"{tp.BATCH_ID} long, column_name string, records long, earlier_records long, drift double"
     if not storage.exists(spark, f"{root}/report"):
         return spark.createDataFrame([], schema)
-    return storage.read(spark, f"{root}/report").drop("run")
+    return storage.read(spark, f"{root}/report").drop(RUN_COL)
 
 
 # Reference SQL (DuckDB) for the jobs above.

@@ -1,9 +1,10 @@
 """A durable ledger of processed deliveries, for restartable incremental jobs.
 
-An incremental job works in numbered runs, one delivery each.  Run ``k`` takes
-the earliest delivery not yet in the ledger, writes its outputs into the folder
-``load_run=k`` of each table (replacing whatever an interrupted attempt at run
-``k`` left there), and only then appends the delivery to the ledger.
+An incremental job works in numbered runs.  Run ``k`` writes its outputs into the
+folder ``load_run=k`` of each table (replacing whatever an interrupted attempt at
+run ``k`` left there), and only then are its deliveries appended to the ledger.
+Deliveries that wait together are written and committed together, so the number of
+Spark jobs does not grow with the number of deliveries.
 
 A stop at any point is therefore harmless: outputs of an uncommitted run
 are invisible to ``committed`` readers and are replaced by the retry, and a
@@ -12,6 +13,8 @@ rerun after a finished job finds nothing pending and writes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,17 +51,20 @@ class DeliveryLedger:
                 .join(self.entries().select("batch_id"), "batch_id", "left_anti")
                 .orderBy("delivered_us", "batch_id").collect())
 
-    def has_file(self, file_name: str) -> bool:
-        """Whether a delivery of this file name was processed."""
-        return not self.entries().where(F.col("file_name") == F.lit(file_name)).isEmpty()
+    def files(self, deliveries: Sequence[Row]) -> set[str]:
+        """Those file names of ``deliveries`` that were processed before."""
+        names = self.spark.createDataFrame([(d.file_name,) for d in deliveries], "file_name string")
+        return {row[0] for row in self.entries().join(F.broadcast(names), "file_name", "left_semi").select("file_name").distinct().collect()}
 
-    def commit(self, delivery: Row, run: int) -> None:
-        """Record the delivery; this is the run's commit point.
+    def commit(self, runs: Sequence[tuple[Row, int]]) -> None:
+        """Record deliveries with their runs in one file; this is the commit point of all of them.
 
-        A delivery that adds nothing is recorded under the last run, so the
+        A delivery that adds nothing is recorded under the run before it, so the
         next one that does gets a fresh number.
         """
-        storage.append_row(self.spark, self.path, LEDGER_SCHEMA, (delivery.batch_id, delivery.file_name, run))
+        if runs:
+            rows = [(delivery.batch_id, delivery.file_name, run) for delivery, run in runs]
+            self.spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
 
 def committed(df: DataFrame, last_run: int) -> DataFrame:
@@ -69,3 +75,11 @@ def committed(df: DataFrame, last_run: int) -> DataFrame:
 def write_run(df: DataFrame, path: str, run: int) -> None:
     """Write one run's rows, replacing only what that run wrote before, even by no rows at all."""
     storage.overwrite(df, f"{path}/{RUN_COL}={run}")
+
+
+def write_runs(df: DataFrame, path: str) -> None:
+    """Write rows of several runs by their ``load_run``, replacing only what the runs among them wrote before.
+
+    Rows of a run are brought together first, which leaves few files; large runs are still written by several tasks.
+    """
+    storage.overwrite(df.hint("rebalance", RUN_COL), path, partition_by=[RUN_COL], dynamic=True)

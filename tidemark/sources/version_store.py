@@ -23,6 +23,8 @@ DELIVERED = "delivered_ts"
 CURRENT = "is_current"
 BATCH = "batch_id"
 FOLDER = "delivery"
+#: Versions that one task sorts at most; more of them make more tasks.
+TASK_ROWS = 1_000_000
 
 
 def _with(schema: StructType, name: str, kind: str) -> StructType:
@@ -42,8 +44,8 @@ class VersionStore:
 
         Replaces what a stopped attempt left of these deliveries and nothing else.
         """
-        storage.overwrite(rows.select(*self.columns, DELIVERED, F.col(BATCH).alias(FOLDER)), f"{self.root}/versions",
-                          partition_by=[FOLDER], dynamic=True)
+        placed = rows.select(*self.columns, DELIVERED, F.col(BATCH).alias(FOLDER)).hint("rebalance", FOLDER)
+        storage.overwrite(placed, f"{self.root}/versions", partition_by=[FOLDER], dynamic=True)
 
     def withdraw(self, batch_id: int) -> None:
         """Leave a delivery out from now on, as if it had never been merged."""
@@ -68,12 +70,12 @@ class VersionStore:
         if generation and (covered, withdrawals) == self._state():
             return self._compacted(generation).where(CURRENT).select(*self.columns)
         row = F.max_by(F.struct(*self.columns), F.struct(DELIVERED, BATCH)).alias("row")
-        return self.versions().groupBy(self.key).agg(row).select("row.*")
+        return self._by_key().groupBy(self.key).agg(row).select("row.*")
 
     def flagged(self) -> DataFrame:
         """One row per key and delivery with ``is_current``: whether it is the key's latest version."""
         place = F.struct(DELIVERED, BATCH)
-        return (self.versions().repartition(self.key).dropDuplicates([self.key, BATCH])
+        return (self._by_key().dropDuplicates([self.key, BATCH])
                 .withColumn(CURRENT, place == F.max(place).over(Window.partitionBy(self.key))))
 
     def compact(self) -> bool:
@@ -98,6 +100,13 @@ class VersionStore:
         return ([f"{self.root}/versions/{FOLDER}={delivery.batch_id}" for delivery in merged]
                 + [f"{self.root}/compacted/generation={old}" for old in range(1, generation)])
 
+    def _by_key(self) -> DataFrame:
+        """All versions, those of a key together, in enough tasks that none needs more memory as the store grows."""
+        rows = self.versions()
+        tasks = rows.count() // TASK_ROWS + 1
+        usual = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return rows.repartition(self.key) if tasks <= usual else rows.repartition(tasks, self.key)
+
     def _compacted(self, generation: int) -> DataFrame:
         return storage.read(self.spark, f"{self.root}/compacted/generation={generation}",
                             schema=_with(self.stored_schema, CURRENT, "boolean"))
