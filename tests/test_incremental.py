@@ -88,7 +88,7 @@ def test_date_rebuild_per_delivery_matches_full_accuracy(spark, data_dir, workdi
     assert _sorted(got) == _sorted(want)
 
 
-@pytest.mark.parametrize("job", [fq.update_drift, dl.upsert_master, dl.rebuild_accuracy_dates, dl.ingest_deliveries])
+@pytest.mark.parametrize("job", [fq.update_drift, dl.upsert_master, dl.rebuild_accuracy_dates, dl.ingest_deliveries, dl.merge_current])
 def test_deliveries_that_wait_together_are_committed_at_once(spark, data_dir, workdir, job):
     folder = os.path.join(data_dir, "sf0.001")
     batches = tp.load(spark, folder, tp.BATCHES)
