@@ -38,3 +38,12 @@ def test_pairs_are_rated_once_whatever_case_and_order(spark, data_dir):
     altered = records.withColumn("name", F.concat(F.lit("  "), F.upper("name"), F.lit(" "))).orderBy(F.desc("updated_ts"))
     assert {(r.left_id, r.right_id): round(r.match_probability, 9) for r in matching.rated_pairs(altered, reviews).collect()} == rows
     assert matching.rated_pairs(records.limit(0), reviews).count() == 0
+
+
+def test_pairs_are_compared_once_and_kept(spark):
+    records = spark.createDataFrame([(1, "Mill Lane", "North", 249, 10), (2, "Mill Lane", "North", 251, -10), (3, "Mill Lane", "North", 100, 10)],
+                                    "location_record_id long, name string, borough string, east_m int, north_m int")
+    reviews = spark.createDataFrame([], "left_id long, right_id long")
+    pairs = matching.candidate_pairs(matching.comparable(records)).select("a.id", "b.id").collect()
+    assert sorted(map(tuple, pairs)) == [(1, 2), (1, 3), (2, 3)]
+    assert any("compared" in path for path in matching.rated_pairs(records, reviews).inputFiles())

@@ -9,7 +9,6 @@ it occurs among matches.  A pair's weights add up to its match probability.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -17,9 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.places import spelling, spelling_forms
+from tidemark.sources.storage import stored
 
 #: Records are compared if they lie in neighbouring squares of this side, or have one spelling; without a position one letter may differ.
 SQUARE_M = 250
+#: A square and half of its neighbours; from the other half the same pairs would be found again.
+AROUND = ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))
 #: Distances that part the levels of agreement in position, nearest first.
 DISTANCES_M = (60, 120, 240, 1000)
 #: Letters that may differ between similar names, and the share of the longer name they may be.
@@ -48,19 +50,20 @@ def comparable(records: DataFrame, id_col: str = "location_record_id") -> DataFr
 def candidate_pairs(records: DataFrame) -> DataFrame:
     """Pairs (a, b) of ``comparable`` records, smaller id first, in neighbouring squares or of one spelling."""
     sides = [records.select(F.struct("*").alias(side), "x", "y", "name") for side in "ab"]
-    around = F.array(*[F.struct((F.col("x") + i).alias("x"), (F.col("y") + j).alias("y")) for i, j in product((-1, 0, 1), repeat=2)])
-    near = (sides[0].select("a", F.explode(around).alias("at")).select("a", "at.x", "at.y")
-            .join(sides[1].drop("name"), ["x", "y"]).where("a.id < b.id").select("a", "b"))
+    swap = F.col("a.id") > F.col("b.id")
+    in_order = [F.when(swap, F.col(other)).otherwise(F.col(side)).alias(side) for side, other in ("ab", "ba")]
+    around = F.array(*[F.struct((F.col("x") + i).alias("x"), (F.col("y") + j).alias("y"), F.lit((i, j) == (0, 0)).alias("own")) for i, j in AROUND])
+    near = (sides[0].select("a", F.explode(around).alias("at")).select("a", "at.*")
+            .join(sides[1].drop("name"), ["x", "y"]).where((F.col("a.id") < F.col("b.id")) | (swap & ~F.col("own"))).select(*in_order))
     apart = F.greatest(F.abs(F.col("a.x") - F.col("b.x")), F.abs(F.col("a.y") - F.col("b.y"))) > 1
     namesakes = (sides[0].select("a", "name").join(sides[1].select("b", "name"), "name")
                  .where((F.col("a.id") < F.col("b.id")) & apart).select("a", "b"))
     forms = [records.select(F.struct("*").alias(side), F.explode(spelling_forms(F.col("name"))).alias("form")) for side in "ab"]
     adrift = F.col("a.x").isNull() | F.col("a.y").isNull()
     lost = (forms[0].where(adrift).join(forms[1], "form").where("a.id <> b.id").select("a", "b").distinct())
-    swap, other_lost = F.col("a.id") > F.col("b.id"), F.col("b.x").isNull() | F.col("b.y").isNull()
+    other_lost = F.col("b.x").isNull() | F.col("b.y").isNull()
     # A pair of two records without a position is found from both sides and kept once.
-    lost = lost.where(~(swap & other_lost)).select(F.when(swap, F.col("b")).otherwise(F.col("a")).alias("a"),
-                                                   F.when(swap, F.col("a")).otherwise(F.col("b")).alias("b"))
+    lost = lost.where(~(swap & other_lost)).select(*in_order)
     return near.unionByName(namesakes).unionByName(lost)
 
 
@@ -131,15 +134,16 @@ def rated_pairs(records: DataFrame, reviews: DataFrame, least: float = 0.5, id_c
     Reviews only say which further pairs to rate; their verdicts aren't read.
     """
     known = comparable(records, id_col)
-    pairs = compare(candidate_pairs(known))
+    levels = lambda pairs: compare(pairs).select(F.col("a.id").alias("left_id"), F.col("b.id").alias("right_id"), *FIELDS)
+    # The model is learned from all pairs before any is rated, so they are compared once and kept as ids and levels.
+    pairs = stored(levels(candidate_pairs(known)), "compared")
     model = learn_from(pairs)
+    rated = lambda compared: compared.select("left_id", "right_id", match_probability(model).alias("match_probability"))
+    found = rated(pairs).where(F.col("match_probability") >= least)
     asked = reviews.select(F.least("left_id", "right_id").alias("l"), F.greatest("left_id", "right_id").alias("r")).where("l < r").distinct()
     sides = [known.select(F.struct("*").alias(side)) for side in "ab"]
-    reviewed = compare(asked.join(sides[0], F.col("l") == F.col("a.id")).join(sides[1], F.col("r") == F.col("b.id")).select("a", "b"))
-    rated = [rows.select(F.col("a.id").alias("left_id"), F.col("b.id").alias("right_id"), match_probability(model).alias("match_probability"))
-             for rows in (pairs, reviewed)]
-    found = rated[0].where(F.col("match_probability") >= least)
-    return found.unionByName(rated[1].join(found, ["left_id", "right_id"], "left_anti"))
+    reviewed = levels(asked.join(sides[0], F.col("l") == F.col("a.id")).join(sides[1], F.col("r") == F.col("b.id")).select("a", "b"))
+    return found.unionByName(rated(reviewed).join(found, ["left_id", "right_id"], "left_anti"))
 
 
 def verdict_shares(rated: DataFrame, reviews: DataFrame, least: float = 0.5) -> DataFrame:
