@@ -47,3 +47,21 @@ def test_pairs_are_compared_once_and_kept(spark):
     pairs = matching.candidate_pairs(matching.comparable(records)).select("a.id", "b.id").collect()
     assert sorted(map(tuple, pairs)) == [(1, 2), (1, 3), (2, 3)]
     assert any("compared" in path for path in matching.rated_pairs(records, reviews).inputFiles())
+
+
+def test_reviewed_pairs_alone_are_rated_alike_without_storing_any(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    records, reviews = load(spark, folder, jobs.RECORDS), load(spark, folder, jobs.MATCH_REVIEWS)
+    alone = matching.rated_pairs(records, reviews, least=None)
+    assert not any("compared" in path for path in alone.inputFiles())
+    asked = {(min(r.left_id, r.right_id), max(r.left_id, r.right_id)) for r in reviews.collect()}
+    rated = lambda pairs: {(r.left_id, r.right_id): round(r.match_probability, 9) for r in pairs.collect()}
+    assert rated(alone) == {pair: p for pair, p in rated(matching.rated_pairs(records, reviews)).items() if pair in asked}
+
+
+def test_pair_without_a_position_is_found_once_whatever_letters_it_shares(spark):
+    records = spark.createDataFrame([(1, "Mill Lane", None, None, None), (2, "Mill Lane", None, 5, 5), (3, "Mil Lane", None, None, None), (4, "Hill Lan", None, 5, 5)],
+                                    "location_record_id long, name string, borough string, east_m int, north_m int")
+    pairs = matching.candidate_pairs(matching.comparable(records))
+    assert sorted(map(tuple, pairs.select("a.id", "b.id").collect())) == [(1, 2), (1, 3), (2, 3), (2, 4)]
+    assert not any(word in pairs._jdf.queryExecution().optimizedPlan().toString() for word in ("Aggregate", "Distinct"))

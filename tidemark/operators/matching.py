@@ -60,7 +60,9 @@ def candidate_pairs(records: DataFrame) -> DataFrame:
                  .where((F.col("a.id") < F.col("b.id")) & apart).select("a", "b"))
     forms = [records.select(F.struct("*").alias(side), F.explode(spelling_forms(F.col("name"))).alias("form")) for side in "ab"]
     adrift = F.col("a.x").isNull() | F.col("a.y").isNull()
-    lost = (forms[0].where(adrift).join(forms[1], "form").where("a.id <> b.id").select("a", "b").distinct())
+    # Names share many forms; a pair counts at the first of them only, so that no pairs have to be brought together again.
+    first_form = F.array_min(F.array_intersect(*[spelling_forms(F.col(f"{side}.name")) for side in "ab"]))
+    lost = forms[0].where(adrift).join(forms[1], "form").where((F.col("a.id") != F.col("b.id")) & (F.col("form") == first_form)).select("a", "b")
     other_lost = F.col("b.x").isNull() | F.col("b.y").isNull()
     # A pair of two records without a position is found from both sides and kept once.
     lost = lost.where(~(swap & other_lost)).select(*in_order)
@@ -128,22 +130,28 @@ def match_probability(model: MatchModel) -> Column:
     return 1 / (1 + F.exp(-weight))
 
 
-def rated_pairs(records: DataFrame, reviews: DataFrame, least: float = 0.5, id_col: str = "location_record_id") -> DataFrame:
+def rated_pairs(records: DataFrame, reviews: DataFrame, least: float | None = 0.5, id_col: str = "location_record_id") -> DataFrame:
     """(left_id, right_id, match_probability) of all pairs rated ``least`` or more, and of every reviewed pair of known records.
 
     Reviews only say which further pairs to rate; their verdicts aren't read.
+    Without ``least`` only reviewed pairs are returned.  The model still learns from all
+    pairs, but as only their counts are needed then, no pair is stored or shuffled.
     """
     known = comparable(records, id_col)
     levels = lambda pairs: compare(pairs).select(F.col("a.id").alias("left_id"), F.col("b.id").alias("right_id"), *FIELDS)
-    # The model is learned from all pairs before any is rated, so they are compared once and kept as ids and levels.
-    pairs = stored(levels(candidate_pairs(known)), "compared")
+    pairs = levels(candidate_pairs(known))
+    if least is not None:
+        # The model is learned from all pairs before any is rated, so they are compared once and kept as ids and levels.
+        pairs = stored(pairs, "compared")
     model = learn_from(pairs)
     rated = lambda compared: compared.select("left_id", "right_id", match_probability(model).alias("match_probability"))
-    found = rated(pairs).where(F.col("match_probability") >= least)
     asked = reviews.select(F.least("left_id", "right_id").alias("l"), F.greatest("left_id", "right_id").alias("r")).where("l < r").distinct()
     sides = [known.select(F.struct("*").alias(side)) for side in "ab"]
-    reviewed = levels(asked.join(sides[0], F.col("l") == F.col("a.id")).join(sides[1], F.col("r") == F.col("b.id")).select("a", "b"))
-    return found.unionByName(rated(reviewed).join(found, ["left_id", "right_id"], "left_anti"))
+    reviewed = rated(levels(asked.join(sides[0], F.col("l") == F.col("a.id")).join(sides[1], F.col("r") == F.col("b.id")).select("a", "b")))
+    if least is None:
+        return reviewed
+    found = rated(pairs).where(F.col("match_probability") >= least)
+    return found.unionByName(reviewed.join(found, ["left_id", "right_id"], "left_anti"))
 
 
 def verdict_shares(rated: DataFrame, reviews: DataFrame, least: float = 0.5) -> DataFrame:
