@@ -95,3 +95,11 @@ def test_profile_matches_exact_counts(spark, data_dir):
             row = got[batch_id, column]
             assert (row.records, row.null_records) == (records, records - present)
             assert abs(row.distinct_values - distinct) <= 0.05 * distinct
+
+
+def test_deliveries_with_trips_are_found_without_moving_every_trip(spark):
+    trips = spark.range(1000).selectExpr("id AS trip_id", "id % 2 AS batch_id")
+    deliveries = spark.range(3).selectExpr("id AS batch_id", "timestamp'2025-03-01 00:00:00' AS delivered_ts")
+    found = fc.filled_deliveries(trips, deliveries)
+    assert sorted(r.batch_id for r in found.collect()) == [0, 1]
+    assert "Aggregate" in found._jdf.queryExecution().optimizedPlan().toString()

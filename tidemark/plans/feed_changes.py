@@ -64,6 +64,11 @@ def _empty_run(spark: SparkSession, path: str, batch_id: int) -> None:
         write_run(spark.createDataFrame([], schema), path, run)
 
 
+def filled_deliveries(trips: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Deliveries that have trips; these are reduced to their delivery ids first, so that no task sorts all trips of a delivery."""
+    return deliveries.join(trips.select(tp.BATCH_ID).distinct(), tp.BATCH_ID, "left_semi")
+
+
 def delivery_withdrawal(spark: SparkSession, folder: str, batch_id: int | None = None) -> DataFrame:
     """Current trips after all deliveries were loaded and one, by default the last with trips, was withdrawn."""
     root = fresh_folder(spark, "withdrawal")
@@ -72,7 +77,7 @@ def delivery_withdrawal(spark: SparkSession, folder: str, batch_id: int | None =
     run = dl.merge_current(spark, trips, deliveries, f"{root}/current")
     store = dl.trip_store(spark, trips, f"{root}/current")
     if batch_id is None and run:
-        batch_id = (deliveries.join(trips.select(tp.BATCH_ID), tp.BATCH_ID, "left_semi")
+        batch_id = (filled_deliveries(trips, deliveries)
                     .agg(F.max(F.struct("delivered_ts", tp.BATCH_ID))[tp.BATCH_ID]).first()[0])
     if batch_id is not None:
         withdraw_bronze(spark, f"{root}/raw", batch_id)
