@@ -32,6 +32,27 @@ def test_changes_name_columns_and_revenue(feed):
         (3, 9): ("UPDATE", 7, ["trip_distance"], 0.0), (4, 9): ("INSERT", None, [], 2.0)}
 
 
+def test_changes_move_each_trip_once(spark):
+    trips = spark.range(1000).selectExpr("id % 500 AS trip_id", "id % 2 AS batch_id", "double(id) AS total_amount")
+    deliveries = spark.range(2).selectExpr("id AS batch_id", "timestamp'2025-03-01 00:00:00' AS delivered_ts")
+    plan = fc.change_feed(trips, deliveries)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    # Copies are dropped before the shuffle.
+    assert "partial_collect_set" in plan
+
+
+def test_copies_missing_values_and_unknown_deliveries_change_nothing(spark):
+    rows = [(1, 7, 0.0, None), (1, 7, -0.0, None), (1, 7, 0.0, None), (1, 5, 0.0, None), (1, 9, None, None), (1, 9, None, None),
+            (None, 7, 1.0, 3.0), (None, 5, 1.0, 4.0), (2, 6, 1.0, 1.0), (2, None, 1.0, 1.0)]
+    trips = spark.createDataFrame(rows, "trip_id long, batch_id long, trip_distance double, total_amount double")
+    # Delivery 5 is recorded twice.
+    deliveries = spark.createDataFrame([(7, 1), (5, 2), (5, 2), (9, 3)], "batch_id long, delivered_ts long")
+    got = {(r.trip_id, r.batch_id): tuple(r)[2:] for r in fc.change_feed(trips, deliveries).collect()}
+    assert got == {(1, 7): ("INSERT", None, [], None), (1, 9): ("UPDATE", 5, ["trip_distance"], None),
+                   (None, 7): ("INSERT", None, [], 3.0), (None, 5): ("UPDATE", 7, ["total_amount"], 1.0)}
+    assert fc.change_feed(trips.limit(0), deliveries).count() == 0
+
+
 def _shown(rows):
     return sorted(map(str, rows.collect()))
 

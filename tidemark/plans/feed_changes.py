delivery_change_feed: shuffle trips once instead of twice

Symptom: Finding what each delivery changed shuffled every full trip row twice, several times the size of the input.
Evidence: Copies were dropped per trip and delivery, then the windows needed the same rows grouped by trip alone. 2.7 million trips (0.08 GB) wrote and read 545 MB of shuffle data.
Fix: Collect each trip's distinct rows in one aggregate by trip. It still drops copies before the shuffle, and the windows use its grouping. Windows over the raw rows would be plainer, but with one trip copied to a fifth of all rows they spilled 436 MB; this form spilled nothing there.
Effect: at 1 GB of input CPU 586 -> 388 s, shuffle 5.61 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 537 -> 201 MB; at 6 GB of input CPU 2277 -> 1426 s, shuffle 34.15 -> 12.23 GB, spill 0.00 -> 0.00 GB, read 4.89 -> 4.89 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 738 -> 235 MB; with hot keys, at 1 GB of input CPU 550 -> 411 s, shuffle 5.57 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 537 -> 201 MB.

@@ -20,15 +20,20 @@ SKETCH_BITS = 14
 def change_feed(trips: DataFrame, deliveries: DataFrame) -> DataFrame:
     """One row per trip and delivery that brings a new trip or other values than the delivery before.
 
-    Copies within a delivery are removed first, so a trip's window holds at
-    most one row per delivery.
+    Each trip's distinct rows are collected first.  That drops copies before
+    anything is shuffled, and the windows find the rows already grouped by trip.
+    A trip's distinct rows are held in memory together: one per delivery, since
+    repeats within a delivery are equal.
     """
     compared = [c for c in trips.columns if c not in (tp.TRIP_ID, tp.BATCH_ID)]
-    once = (trips.dropDuplicates([tp.TRIP_ID, tp.BATCH_ID])
-            .join(deliveries.select(tp.BATCH_ID, "delivered_ts"), tp.BATCH_ID))
-    before = F.lag(F.struct(tp.BATCH_ID, *compared)).over(
-        Window.partitionBy(tp.TRIP_ID).orderBy("delivered_ts", tp.BATCH_ID))
-    rows = once.withColumn("before", before)
+    versions = (trips.groupBy(tp.TRIP_ID).agg(F.collect_set(F.struct(tp.BATCH_ID, *compared)).alias("versions"))
+                .select(tp.TRIP_ID, F.inline("versions"))
+                .join(deliveries.select(tp.BATCH_ID, "delivered_ts"), tp.BATCH_ID))
+    in_order = Window.partitionBy(tp.TRIP_ID).orderBy("delivered_ts", tp.BATCH_ID)
+    # A set keeps 0 and -0 apart, so a delivery can still have two rows of a trip; one of them counts.
+    once = (versions.withColumn("before", F.lag(tp.BATCH_ID).over(in_order))
+            .where(~F.col("before").eqNullSafe(F.col(tp.BATCH_ID))))
+    rows = once.withColumn("before", F.lag(F.struct(tp.BATCH_ID, *compared)).over(in_order))
     is_new = F.col("before").isNull()
     differing = F.array_compact(F.array(*[
         F.when(~is_new & ~F.col(c).eqNullSafe(F.col(f"before.{c}")), F.lit(c)) for c in compared]))
