billing_total_mismatches: shuffle only amounts that are wrong

Symptom: Listing wrong totals shuffled more data than the whole input table holds.
Evidence: Every version of a trip went through the choice of its latest version with its total and nine charges, though few totals are wrong. 2.7 million trips (0.08 GB) wrote and read 110 MB of shuffle data.
Fix: Sum the charges and compare them with the total before the latest version is chosen. Right versions still replace earlier ones, but carry no amounts.
Effect: at 1 GB of input CPU 223 -> 157 s, shuffle 1.11 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 403 -> 336 MB; at 6 GB of input CPU 662 -> 470 s, shuffle 6.69 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 1.67 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 504 -> 537 MB; with hot keys, at 1 GB of input CPU 199 -> 167 s, shuffle 1.11 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 403 -> 336 MB.

@@ -23,22 +23,28 @@ HALF_A_CENT = 0.005
 DRIFT_COLUMNS = ("fare_amount", "trip_distance")
 
 
-def total_mismatches(current: DataFrame) -> DataFrame:
+def total_mismatches(rows: DataFrame, deliveries: DataFrame | None = None) -> DataFrame:
     """Rows whose total is half a cent or more off the sum of their charges, or not a number.
 
     Rows with a charge of NULL other than the last can't be checked and are left out.
+    With ``deliveries``, ``rows`` are trip versions and only each trip's latest counts.
     """
     amounts = [F.col(c) for c in CHARGES[:-1]] + [F.coalesce(CHARGES[-1], F.lit(0.0))]
     charges = sum(amounts[1:], amounts[0])
-    return (current.select(tp.TRIP_ID, tp.BATCH_ID, TOTAL, charges.alias("charges_total"))
-            .withColumn("difference", F.col(TOTAL) - F.col("charges_total"))
-            .where(F.isnan("difference") | (F.abs("difference") >= HALF_A_CENT)))
+    compared = (rows.select(tp.TRIP_ID, tp.BATCH_ID, TOTAL, charges.alias("charges_total"))
+                .withColumn("difference", F.col(TOTAL) - F.col("charges_total")))
+    is_off = F.isnan("difference") | (F.abs("difference") >= HALF_A_CENT)
+    # A right version still replaces earlier ones, but brings no amounts to the shuffle.
+    billed = compared.select(tp.TRIP_ID, tp.BATCH_ID, F.when(is_off, F.struct(TOTAL, "charges_total", "difference")).alias("wrong"))
+    if deliveries is not None:
+        billed = dl.current_trips(billed, deliveries)
+    return billed.where(F.col("wrong").isNotNull()).select(tp.TRIP_ID, tp.BATCH_ID, "wrong.*")
 
 
 def billing_total_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """Current trips whose billed total disagrees with the sum of their charges."""
     trips = tp.trips(spark, folder).select(tp.TRIP_ID, tp.BATCH_ID, TOTAL, *CHARGES)
-    return total_mismatches(dl.current_trips(trips, tp.load(spark, folder, tp.BATCHES)))
+    return total_mismatches(trips, tp.load(spark, folder, tp.BATCHES))
 
 
 def silent_periods(rows: DataFrame, key: str, at: str, least_hours: float = 6) -> DataFrame:
